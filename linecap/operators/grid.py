@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds, normalize_spec, to_seconds
 from linecap.operators.frames import merge_tag_aggs
+from linecap.operators.materialize import checkpointed
 from linecap.operators.scans import SLICE, segmented_ffill, segmented_runs, slice_of
 from linecap.settings import DEFAULT_GRID, DEFAULT_LIMITS, TAG_COLUMNS, GridOptions, Limits
 
@@ -207,7 +208,7 @@ def build_anchors(
         ),
     )
     with_std = segmented_ffill(runs, ["line_id"], ORDER, ["front_std"])
-    return with_std, bounds
+    return checkpointed(with_std), bounds
 
 
 def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:
