@@ -70,13 +70,17 @@ def frame_anchors(raw_frames: DataFrame) -> DataFrame:
 
 
 def slice_heads(bounds: DataFrame, slice_seconds: int) -> DataFrame:
+    """An anchor at the start of every slice of a line's range (the first one
+    at the range start). It carries the fill into slices that begin in a gap."""
     first_slice = F.floor(F.col("first_ts") / F.lit(float(slice_seconds))).cast("bigint")
     last_slice = F.floor(F.col("last_ts") / F.lit(float(slice_seconds))).cast("bigint")
     slices = bounds.select(
         "line_id",
-        F.explode(F.when(last_slice > first_slice, F.sequence(first_slice + 1, last_slice))).alias("s"),
+        "first_ts",
+        F.explode(F.when(last_slice >= first_slice, F.sequence(first_slice, last_slice))).alias("s"),
     )
-    return _anchor_select(slices.withColumn("ts", F.col("s") * F.lit(slice_seconds)), HEAD, {})
+    ts = F.greatest(F.col("s") * F.lit(slice_seconds), F.col("first_ts"))
+    return _anchor_select(slices.withColumn("ts", ts), HEAD, {})
 
 
 def _in_bounds(records: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -147,12 +151,18 @@ def build_anchors(
     behind_records: DataFrame | None = None,
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
+    bounds: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Filled, batch-numbered anchors and the per-line bounds."""
+    """Filled, batch-numbered anchors and the per-line bounds.
+
+    ``bounds`` (``line_id``, ``first_ts``, ``last_ts`` in epoch seconds) sets
+    each line's grid range; by default it runs from the first to the last frame.
+    """
     S = options.slice_seconds
     if S % limits.bucket_seconds:
         raise ValueError("slice_seconds must be a multiple of the bucket length")
-    bounds = line_bounds(raw_frames)
+    if bounds is None:
+        bounds = line_bounds(raw_frames)
     parts = [frame_anchors(raw_frames), slice_heads(bounds, S)]
     if front_records is not None:
         parts.append(front_record_anchors(front_records, bounds))
@@ -177,6 +187,20 @@ def build_anchors(
         list(TAG_COLUMNS),
         extra=bounds.select("line_id", "last_ts"),
     )
+    # An anchor followed by another at the same second covers no second; only
+    # record anchors are kept then, for their match. Frames seen so far are
+    # remembered for has_frame.
+    local = Window.partitionBy("line_id", SLICE).orderBy(*ORDER)
+    filled = filled.select(
+        "*",
+        F.lead("ts", 1).over(local).alias("_next_ts"),
+        F.last(F.when(F.col("kind") == FRAME, F.col("ts")), ignorenulls=True)
+        .over(local.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("_last_frame"),
+    )
+    filled = filled.where(
+        (F.col("kind") >= FRONT_RECORD) | F.col("_next_ts").isNull() | (F.col("_next_ts") != F.col("ts"))
+    ).drop("_next_ts")
     filled = filled.withColumn("front_spec", normalize_spec("front_norm_name")).withColumn(
         "behind_spec", normalize_spec("behind_norm_name")
     )
@@ -218,13 +242,11 @@ def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:
     of the slice or the line's last second, whichever comes first.
     """
     w = Window.partitionBy("line_id", SLICE).orderBy(*ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
     end = F.coalesce(
         F.lead("ts", 1).over(w),
         F.least((F.col(SLICE) + F.lit(1)) * F.lit(slice_seconds), F.col("last_ts") + F.lit(1)),
     )
-    last_frame = F.last(F.when(F.col("kind") == FRAME, F.col("ts")), ignorenulls=True).over(running)
-    spans = anchors.select("*", end.alias("_end"), last_frame.alias("_last_frame"))
+    spans = anchors.select("*", end.alias("_end"))
     spans = spans.where(F.col("_end") > F.col("ts"))
     sec = spans.select(
         "*", F.explode(F.sequence(F.col("ts"), F.col("_end") - F.lit(1))).alias("sec")
@@ -255,10 +277,11 @@ def build_grid(
     behind_records: DataFrame | None = None,
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
+    bounds: DataFrame | None = None,
 ) -> Grid:
     """Plan the grid of landed ``sensor_frames`` rows, optionally with the
     (deduplicated) control records whose standards it carries."""
-    anchors, bounds = build_anchors(raw_frames, front_records, behind_records, options, limits)
+    anchors, bounds = build_anchors(raw_frames, front_records, behind_records, options, limits, bounds)
     return Grid(anchors, expand_seconds(anchors, options.slice_seconds), bounds, options.slice_seconds)
 
 

@@ -67,7 +67,9 @@ def resolve_standards(
     )
 
 
-def classify(rows: DataFrame, standards: DataFrame, keys: Sequence[str]) -> DataFrame:
+def classify(
+    rows: DataFrame, standards: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """Readings long by side with their limits and classes.
 
     ``valid`` lies inside the plausibility limits, ``qualified`` inside the
@@ -79,7 +81,7 @@ def classify(rows: DataFrame, standards: DataFrame, keys: Sequence[str]) -> Data
         F.struct(F.lit("op").alias("side"), F.col("x_op").alias("x")),
         F.struct(F.lit("mc").alias("side"), F.col("x_mc").alias("x")),
     )
-    long = j.select(*keys, "metric", "pos", "standard", *LIMIT_COLUMNS, F.inline(sides))
+    long = j.select(*keys, *carry, "metric", "pos", "standard", *LIMIT_COLUMNS, F.inline(sides))
     x = F.col("x")
     valid = F.coalesce(x.between(F.col("valid_lo"), F.col("valid_hi")), F.lit(False))
     qualified = F.coalesce(x.between(F.col("lsl"), F.col("usl")), F.lit(False)) & valid

@@ -213,3 +213,41 @@ __all__ = [
     "station_batches",
     "station_wide",
 ]
+
+
+def _capability(spark: SparkSession, base: str, station: str, with_records: bool = True) -> DataFrame:
+    front = tables.control_records(spark, base, "front")
+    behind = tables.control_records(spark, base, "behind")
+    if not with_records:
+        front, behind = front.limit(0), behind.limit(0)
+    sb = station_batches(tables.sensor_frames(spark, base), front, behind)
+    return station_wide(sb, station)
+
+
+def front_batch_capability(spark: SparkSession, base: str) -> DataFrame:
+    """Every surviving front batch with standards, means, Cp, Ca, Cpk, counts,
+    paired and pooled rates and control rate for weight and width."""
+    return _capability(spark, base, "front")
+
+
+def behind_batch_capability(spark: SparkSession, base: str) -> DataFrame:
+    """Every surviving behind batch with its width capability."""
+    w = _capability(spark, base, "behind")
+    return w.select(*[c for c in w.columns if "_zl_" not in c and c not in ("behind_count", "behind_control_rate")])
+
+
+def front_width_cpk(spark: SparkSession, base: str) -> DataFrame:
+    """Width Cpk of each side per surviving front batch, the standard taken
+    from the batch's own side means (no control records)."""
+    w = _capability(spark, base, "front", with_records=False)
+    return w.select(
+        "line_id",
+        "batch_id",
+        "front_start_datetime",
+        "front_end_datetime",
+        "front_norm_name",
+        "front_zk_standard",
+        "front_zk_cpk_op",
+        "front_zk_cpk_mc",
+        "front_zk_cpk_avg",
+    )

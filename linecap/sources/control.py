@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,19 +11,23 @@ from linecap.settings import DEFAULT_LIMITS
 def scan_control(
     records: DataFrame,
     station: str,
-    line_id: int,
-    start: datetime,
-    end: datetime,
+    ranges: DataFrame,
     lookback_seconds: int = DEFAULT_LIMITS.control_lookback_seconds,
 ) -> DataFrame:
-    """Records of one line relevant to ``[start, end)``, renamed to the frame's
-    vocabulary: ``start - lookback <= start_time < end``. Zero standards and
-    records ending before they start are kept; standards widen to double."""
-    lo = start - timedelta(seconds=lookback_seconds)
-    kept = records.where(
-        (F.col("line_no") == F.lit(line_id))
-        & (F.col("start_time") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("start_time") < F.lit(end).cast("timestamp_ntz"))
+    """Records relevant to each line's range, renamed to the frame's vocabulary.
+
+    ``ranges`` holds ``line_id``, ``start`` and ``end`` (one row per line). A
+    record of the line is kept when ``start - lookback <= start_time < end``;
+    zero standards and records ending before they start are kept. Standards
+    widen from the stored float to double.
+    """
+    r = ranges.select(
+        F.col("line_id").cast("bigint").alias("line_no"),
+        F.timestamp_add("SECOND", F.lit(-lookback_seconds), F.col("start")).alias("_lo"),
+        F.col("end").alias("_hi"),
+    )
+    kept = records.join(r, "line_no").where(
+        (F.col("start_time") >= F.col("_lo")) & (F.col("start_time") < F.col("_hi"))
     )
     return kept.select(
         "id",
