@@ -26,3 +26,16 @@ def join_small(
     if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), list(on), how)
     return big.join(small, list(on), how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL (a NULL spec is a batch
+    key like any other). ``<=>`` keys still plan as hash or sort-merge joins."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[F.col(c) for c in right.columns if c not in keys]
+    )
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])

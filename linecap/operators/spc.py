@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linecap.functions import r4, r6
 from linecap.functions.limits import metric_limits
+from linecap.operators.sizing import join_null_safe
 from linecap.settings import DEFAULT_LIMITS, Limits
 
 LIMIT_COLUMNS = ("lsl", "usl", "valid_lo", "valid_hi")
@@ -55,7 +56,7 @@ def resolve_standards(
     )
     g = g.select(*keys, "metric", fb.alias("fallback"), blended.alias("standard"))
     if batch_standards is not None:
-        g = g.join(batch_standards, [*keys, "metric"], "left").withColumn(
+        g = join_null_safe(g, batch_standards, [*keys, "metric"], "left").withColumn(
             "standard", F.coalesce(F.col("batch_std"), F.col("standard"))
         ).drop("batch_std")
     t = F.col("standard")
@@ -76,7 +77,7 @@ def classify(
     specification limits, ``gt_usl``/``lt_lsl`` valid but outside them. All
     bounds are inclusive; a reading with no standard is invalid.
     """
-    j = rows.join(standards.select(*keys, "metric", "standard", *LIMIT_COLUMNS), [*keys, "metric"], "left")
+    j = join_null_safe(rows, standards.select(*keys, "metric", "standard", *LIMIT_COLUMNS), [*keys, "metric"])
     sides = F.array(
         F.struct(F.lit("op").alias("side"), F.col("x_op").alias("x")),
         F.struct(F.lit("mc").alias("side"), F.col("x_mc").alias("x")),
@@ -171,7 +172,7 @@ def batch_metrics(
     """
     standards = resolve_standards(rows, keys, limits, batch_standards)
     classified = classify(rows, standards, keys)
-    sides = side_metrics(classified, keys).join(paired_rates(classified, keys), [*keys, "metric", "side"], "left")
+    sides = join_null_safe(side_metrics(classified, keys), paired_rates(classified, keys), [*keys, "metric", "side"])
     k = [*keys, "metric"]
     op = sides.where(F.col("side") == "op").select(
         *k, F.col("cpk").alias("cpk_op"), F.col("qualified_count").alias("q_op"), F.col("valid_count").alias("v_op")
@@ -179,7 +180,7 @@ def batch_metrics(
     mc = sides.where(F.col("side") == "mc").select(
         *k, F.col("cpk").alias("cpk_mc"), F.col("qualified_count").alias("q_mc"), F.col("valid_count").alias("v_mc")
     )
-    metrics = standards.select(*k, "fallback", "standard").join(op, k, "left").join(mc, k, "left")
+    metrics = join_null_safe(join_null_safe(standards.select(*k, "fallback", "standard"), op, k), mc, k)
     metrics = metrics.select(
         *k,
         "fallback",
