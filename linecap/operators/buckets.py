@@ -71,7 +71,7 @@ def station_rows(buckets: DataFrame) -> DataFrame:
     return long.where(F.col("batch_id").isNotNull())
 
 
-def trim_edges(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def trim_edges(rows: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: list | None = None) -> DataFrame:
     """Drop the first and last ``trim_buckets`` running buckets of every batch.
 
     Positions come from :func:`segmented_positions`, so even a batch that runs
@@ -79,7 +79,7 @@ def trim_edges(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     the surviving buckets, used to pair consecutive readings.
     """
     keys = ["line_id", "station", "batch_id"]
-    pos = segmented_positions(rows, keys, ["bucket"], pos_col="_i", count_col="_n")
+    pos = segmented_positions(rows, keys, ["bucket"], pos_col="_i", count_col="_n", keep=keep)
     t = limits.trim_buckets
     kept = pos.where((F.col("_i") > F.lit(t)) & (F.col("_i") <= F.col("_n") - F.lit(t)))
     return kept.withColumn("pos", F.col("_i") - F.lit(t + 1)).drop("_i", "_n")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linecap.functions import from_seconds, normalize_spec, to_seconds
 from linecap.operators.frames import merge_tag_aggs
 from linecap.operators.materialize import checkpointed
-from linecap.operators.scans import SLICE, segmented_ffill, segmented_runs, slice_of
+from linecap.operators.scans import SLICE, release, segmented_ffill, segmented_runs, slice_of
 from linecap.settings import DEFAULT_GRID, DEFAULT_LIMITS, TAG_COLUMNS, GridOptions, Limits
 
 HEAD, FRAME, FRONT_RECORD, BEHIND_RECORD = 0, 1, 2, 3
@@ -174,11 +174,13 @@ def build_anchors(
     anchors = anchors.withColumn(SLICE, slice_of(F.col("ts"), S))
 
     # One shuffle: everything below runs inside (line_id, slice) partitions.
-    anchors = anchors.repartition("line_id", SLICE)
+    parts = int(raw_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = anchors.repartition(parts, "line_id", SLICE)
     merged = anchors.groupBy("line_id", SLICE, *ORDER).agg(
         *merge_tag_aggs(),
         *[F.first(c, ignorenulls=True).alias(c) for c, _ in REC_COLUMNS],
     )
+    kept: list = []
 
     filled = segmented_ffill(
         merged,
@@ -186,6 +188,7 @@ def build_anchors(
         ORDER,
         list(TAG_COLUMNS),
         extra=bounds.select("line_id", "last_ts"),
+        keep=kept,
     )
     # An anchor followed by another at the same second covers no second; only
     # record anchors are kept then, for their match. Frames seen so far are
@@ -204,7 +207,9 @@ def build_anchors(
     filled = filled.withColumn("front_spec", normalize_spec("front_norm_name")).withColumn(
         "behind_spec", normalize_spec("behind_norm_name")
     )
-    runs = segmented_runs(filled, ["line_id"], ORDER, {"front_batch": "front_spec", "behind_batch": "behind_spec"})
+    runs = segmented_runs(
+        filled, ["line_id"], ORDER, {"front_batch": "front_spec", "behind_batch": "behind_spec"}, keep=kept
+    )
 
     runs = runs.withColumn(
         "front_run",
@@ -231,8 +236,9 @@ def build_anchors(
             ),
         ),
     )
-    with_std = segmented_ffill(runs, ["line_id"], ORDER, ["front_std"])
-    return checkpointed(with_std), bounds
+    with_std = checkpointed(segmented_ffill(runs, ["line_id"], ORDER, ["front_std"], keep=kept))
+    release(kept)
+    return with_std, bounds
 
 
 def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:

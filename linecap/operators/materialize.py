@@ -1,28 +1,31 @@
 """Reliable stage boundaries.
 
-Sliced scans read their input twice (data and per-slice summary), so a long
-chain of them grows the plan and its recomputation. Stages end with a reliable
-checkpoint into the cluster's shared checkpoint folder: the plan after it
-starts from the written data, and a lost executor costs only its own stage.
+Sliced scans read their input twice (rows and per-slice summary), so a long
+chain of them grows the plan and its recomputation. Stages therefore end by
+writing their result as Parquet into the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``) and reading it back: the next stage plans from the
+written table, a lost executor costs only its own stage, and the result is
+computed once (an RDD checkpoint would compute it twice) and stored columnar.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> None:
+def checkpoint_root(df: DataFrame) -> str:
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    ensure_checkpoint_dir(df)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a new folder under the checkpoint folder and continue
+    from the written copy."""
+    path = f"{checkpoint_root(df)}/linecap-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -5,21 +5,24 @@ into one task. Instead every scan here runs per ``(key, slice)``, where a slice
 is a fixed span of time, and is stitched across slices through a small table
 with one row per ``(key, slice)``:
 
-1. each slice is summarised (last non-null value, first and last key, counts);
-2. a window over that summary table, which holds one row per slice and is tiny
-   next to the data, gives each slice what it inherits from earlier slices;
-3. the summary is joined back on ``(key, slice)`` and the slice-local window
-   finishes the scan.
-
-The data side stays hash-partitioned by ``(key, slice)`` from one shuffle to
-the end, so task size is bounded by the slice length whatever the skew between
-lines; only the per-slice summary moves.
+1. one window pass per ``(key, slice)`` computes the slice-local scan; its
+   last row already summarises the slice (last value, run count, row count);
+2. a window over those last rows, one per slice and tiny next to the data,
+   gives each slice what it inherits from the slices before it;
+3. that small table is joined back on ``(key, slice)`` to finish the scan.
+
+The data side stays hash-partitioned by ``(key, slice)`` throughout, so task
+size is bounded by the slice length whatever the skew between lines, and only
+the per-slice summary moves. The slice-local result is read twice (summary
+and final rows); callers pass a ``keep`` list to persist it and release it
+after writing the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +34,33 @@ def slice_of(seconds: Column, slice_seconds: int) -> Column:
     return F.floor(seconds / F.lit(float(slice_seconds))).cast("bigint")
 
 
-def _order_struct(order_cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order_cols])
+def _local_windows(keys: Sequence[str], order_cols: Sequence[str], slice_col: str):
+    w = Window.partitionBy(*keys, slice_col).orderBy(*order_cols)
+    return w, w.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _is_last(w: Window, order_cols: Sequence[str]) -> Column:
+    return F.lead(F.lit(1), 1).over(w).isNull()
+
+
+def _keep(df: DataFrame, keep: list | None) -> DataFrame:
+    """Persist a slice-local table read twice, when the caller tracks it.
+
+    The cache is filled at once: both readers would otherwise be submitted
+    together and each compute the table."""
+    if keep is None:
+        return df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    keep.append(df)
+    return df
+
+
+def release(keep: list) -> None:
+    """Unpersist tables kept by the scans, once their result is written."""
+    for df in keep:
+        df.unpersist()
+    keep.clear()
 
 
 def segmented_ffill(
@@ -42,6 +70,7 @@ def segmented_ffill(
     value_cols: Sequence[str],
     slice_col: str = SLICE,
     extra: DataFrame | None = None,
+    keep: list | None = None,
 ) -> DataFrame:
     """Replace each value column by its last non-null value at or before the row
     (in ``order_cols`` order within ``keys``), carried across slices.
@@ -49,29 +78,26 @@ def segmented_ffill(
     ``extra`` is an optional small table keyed by ``keys`` whose columns are
     attached to every row through the same small join.
     """
-    order = _order_struct(order_cols)
-    last_in_slice = df.groupBy(*keys, slice_col).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in value_cols]
+    w, running = _local_windows(keys, order_cols, slice_col)
+    local = df.select(
+        *[F.col(c) for c in df.columns if c not in value_cols],
+        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in value_cols],
+        _is_last(w, order_cols).alias("_last_row"),
     )
+    local = _keep(local, keep)
     before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_slice.select(
+    carry = local.where("_last_row").select(
         *keys,
         slice_col,
         *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in value_cols],
     )
     if extra is not None:
         carry = carry.join(extra, list(keys), "left")
-    joined = df.join(carry, [*keys, slice_col], "left")
-    running = (
-        Window.partitionBy(*keys, slice_col)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(running), F.col(f"_carry_{c}")) for c in value_cols}
-    out_cols = [filled[c].alias(c) if c in filled else F.col(c) for c in df.columns]
+    joined = local.join(carry, [*keys, slice_col], "left")
+    out = [F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in value_cols else F.col(c) for c in df.columns]
     if extra is not None:
-        out_cols += [F.col(c) for c in extra.columns if c not in keys]
-    return joined.select(*out_cols)
+        out += [F.col(c) for c in extra.columns if c not in keys]
+    return joined.select(*out)
 
 
 def segmented_runs(
@@ -80,6 +106,7 @@ def segmented_runs(
     order_cols: Sequence[str],
     runs: dict[str, str],
     slice_col: str = SLICE,
+    keep: list | None = None,
 ) -> DataFrame:
     """Number runs of equal values (NULL equal to NULL) from 1 per key.
 
@@ -87,34 +114,43 @@ def segmented_runs(
     starts wherever the value differs from the previous row's, and a value that
     comes back later starts a new run.
     """
-    local = Window.partitionBy(*keys, slice_col).orderBy(*order_cols)
-    flagged = df
+    w, running = _local_windows(keys, order_cols, slice_col)
+    cols = [F.col(c) for c in df.columns]
     for out, src in runs.items():
-        prev = F.lag(F.struct(F.col(src).alias("v")), 1).over(local)
+        prev = F.lag(F.struct(F.col(src).alias("v")), 1).over(w)
         flag = F.when(prev.isNull() | F.col(src).eqNullSafe(prev["v"]), F.lit(0)).otherwise(F.lit(1))
-        flagged = flagged.withColumn(f"_flag_{out}", flag)
-
-    order = _order_struct(order_cols)
-    aggs = []
-    for out, src in runs.items():
-        aggs += [
-            F.sum(f"_flag_{out}").alias(f"_chg_{out}"),
-            F.min_by(F.struct(F.col(src).alias("v")), order).alias(f"_first_{out}"),
-            F.max_by(F.struct(F.col(src).alias("v")), order).alias(f"_last_{out}"),
-        ]
-    per_slice = flagged.groupBy(*keys, slice_col).agg(*aggs)
+        cols.append(flag.alias(f"_flag_{out}"))
+        cols.append(F.first(F.struct(F.col(src).alias("v"))).over(running).alias(f"_first_{out}"))
+    flagged = df.select(*cols, _is_last(w, order_cols).alias("_last_row"))
+    local = flagged.select(
+        "*", *[F.sum(f"_flag_{out}").over(running).alias(f"_cum_{out}") for out in runs]
+    )
+    local = _keep(local, keep)
 
     by_slice = Window.partitionBy(*keys).orderBy(slice_col)
+    summary = local.where("_last_row").select(
+        *keys,
+        slice_col,
+        *[
+            c
+            for out, src in runs.items()
+            for c in (
+                F.col(f"_cum_{out}").alias(f"_chg_{out}"),
+                F.col(f"_first_{out}").alias(f"_f_{out}"),
+                F.struct(F.col(src).alias("v")).alias(f"_l_{out}"),
+            )
+        ],
+    )
     bounds = []
     for out in runs:
-        prev_last = F.lag(f"_last_{out}", 1).over(by_slice)
-        boundary = F.when(
-            prev_last.isNull() | F.col(f"_first_{out}.v").eqNullSafe(prev_last["v"]), F.lit(0)
-        ).otherwise(F.lit(1))
+        prev_last = F.lag(f"_l_{out}", 1).over(by_slice)
+        boundary = F.when(prev_last.isNull() | F.col(f"_f_{out}.v").eqNullSafe(prev_last["v"]), F.lit(0)).otherwise(
+            F.lit(1)
+        )
         bounds += [boundary.alias(f"_bnd_{out}"), F.col(f"_chg_{out}")]
-    per_slice = per_slice.select(*keys, slice_col, *bounds)
+    summary = summary.select(*keys, slice_col, *bounds)
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
+    offsets = summary.select(
         *keys,
         slice_col,
         *[
@@ -125,13 +161,14 @@ def segmented_runs(
             for out in runs
         ],
     )
-    joined = flagged.join(offsets, [*keys, slice_col], "left")
-    running = local.rowsBetween(Window.unboundedPreceding, 0)
-    out_cols = [F.col(c) for c in df.columns] + [
-        (F.lit(1) + F.col(f"_off_{out}") + F.sum(f"_flag_{out}").over(running)).cast("bigint").alias(out)
-        for out in runs
-    ]
-    return joined.select(*out_cols)
+    joined = local.join(offsets, [*keys, slice_col], "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[
+            (F.lit(1) + F.col(f"_off_{out}") + F.col(f"_cum_{out}")).cast("bigint").alias(out)
+            for out in runs
+        ],
+    )
 
 
 def segmented_positions(
@@ -141,21 +178,25 @@ def segmented_positions(
     slice_col: str = SLICE,
     pos_col: str = "pos",
     count_col: str = "n",
+    keep: list | None = None,
 ) -> DataFrame:
     """Position (1-based, in ``order_cols`` order) of each row within ``keys``
     and the key's total row count, without sorting a whole key in one task."""
-    counts = df.groupBy(*keys, slice_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    w, _ = _local_windows(keys, order_cols, slice_col)
+    local = df.select("*", F.row_number().over(w).alias("_rn"), _is_last(w, order_cols).alias("_last_row"))
+    local = _keep(local, keep)
     by_slice = Window.partitionBy(*keys).orderBy(slice_col)
-    offsets = counts.select(
+    offsets = local.where("_last_row").select(
         *keys,
         slice_col,
-        F.coalesce(F.sum("_cnt").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias(count_col),
+        F.coalesce(F.sum("_rn").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_before"
+        ),
+        F.sum("_rn").over(Window.partitionBy(*keys)).alias(count_col),
     )
-    local = Window.partitionBy(*keys, slice_col).orderBy(*order_cols)
-    joined = df.join(offsets, [*keys, slice_col], "left")
+    joined = local.join(offsets, [*keys, slice_col], "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_before") + F.row_number().over(local)).cast("bigint").alias(pos_col),
+        (F.col("_before") + F.col("_rn")).cast("bigint").alias(pos_col),
         F.col(count_col).cast("bigint").alias(count_col),
     )

@@ -20,6 +20,7 @@ from linecap.operators.buckets import batch_summary, downsample, station_rows, t
 from linecap.operators.grid import behind_batch_standards, build_grid
 from linecap.operators.joins import asof_align
 from linecap.operators.materialize import checkpointed
+from linecap.operators.scans import release
 from linecap.operators.spc import batch_metrics, count_and_control
 from linecap.settings import (
     DEFAULT_GRID,
@@ -76,7 +77,9 @@ def station_batches(
     limits: Limits = DEFAULT_LIMITS,
 ) -> StationBatches:
     grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits)
-    trimmed = checkpointed(trim_edges(station_rows(downsample(grid.seconds, limits)), limits))
+    kept: list = []
+    trimmed = checkpointed(trim_edges(station_rows(downsample(grid.seconds, limits)), limits, keep=kept))
+    release(kept)
     behind_std = behind_batch_standards(grid.anchors).select(
         "line_id",
         F.lit("behind").alias("station"),

@@ -93,7 +93,7 @@ class GridOptions:
     ``slice_seconds`` (a multiple of the bucket length), scanned in parallel and
     stitched together through a small per-slice carry table."""
 
-    slice_seconds: int = 6 * 3600
+    slice_seconds: int = 3600
     extra: dict = field(default_factory=dict)
 
 
