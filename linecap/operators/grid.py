@@ -24,7 +24,15 @@ from linecap.functions import from_seconds, normalize_spec, to_seconds
 from linecap.operators.frames import merge_tag_aggs
 from linecap.operators.materialize import checkpointed
 from linecap.operators.scans import SLICE, release, segmented_ffill, segmented_runs, slice_of
-from linecap.settings import DEFAULT_GRID, DEFAULT_LIMITS, TAG_COLUMNS, GridOptions, Limits
+from linecap.settings import (
+    BOOL_COLUMNS,
+    DEFAULT_GRID,
+    DEFAULT_LIMITS,
+    SPEC_COLUMNS,
+    TAG_COLUMNS,
+    GridOptions,
+    Limits,
+)
 
 HEAD, FRAME, FRONT_RECORD, BEHIND_RECORD = 0, 1, 2, 3
 ORDER = ("ts", "kind", "rec_id")
@@ -36,8 +44,6 @@ def _null(t: str):
 
 
 def _tag_types() -> dict[str, str]:
-    from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS
-
     return {c: ("string" if c in SPEC_COLUMNS else "boolean" if c in BOOL_COLUMNS else "double") for c in TAG_COLUMNS}
 
 

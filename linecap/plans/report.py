@@ -27,7 +27,6 @@ from linecap.settings import (
     DEFAULT_LIMITS,
     METRICS,
     SIDES,
-    STATIONS,
     GridOptions,
     Limits,
     report_columns,
@@ -206,17 +205,6 @@ def batch_quality_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "STATIONS",
-    "StationBatches",
-    "assemble_report",
-    "batch_quality_report",
-    "conform_report",
-    "quality_report",
-    "station_batches",
-    "station_wide",
-]
-
 
 def _capability(spark: SparkSession, base: str, station: str, with_records: bool = True) -> DataFrame:
     front = tables.control_records(spark, base, "front")
