@@ -179,13 +179,15 @@ def build_anchors(
         anchors = anchors.unionByName(p)
     anchors = anchors.withColumn(SLICE, slice_of(F.col("ts"), S))
 
-    # One shuffle: everything below runs inside (line_id, slice) partitions.
-    parts = int(raw_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = anchors.repartition(parts, "line_id", SLICE)
+    # Copies of a frame are merged map-side before the first shuffle; the
+    # merged anchors are then hash-partitioned by (line_id, slice) once, and
+    # everything below runs inside those partitions.
     merged = anchors.groupBy("line_id", SLICE, *ORDER).agg(
         *merge_tag_aggs(),
         *[F.first(c, ignorenulls=True).alias(c) for c, _ in REC_COLUMNS],
     )
+    parts = int(raw_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = merged.repartition(parts, "line_id", SLICE)
     kept: list = []
 
     filled = segmented_ffill(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecap.settings import DEFAULT_LIMITS
@@ -44,9 +44,11 @@ def dedup_control(records: DataFrame, spec_col: str = "spec") -> DataFrame:
     """One record per (line, start second, spec): the latest end, then the
     greatest id. Keeps joins on the record start from multiplying rows.
 
-    Records of one key are few, so a window over the key is cheap and bounded.
+    An aggregate, so doubled records are merged map-side.
     """
-    w = Window.partitionBy("line_no", "start_time", spec_col).orderBy(
-        F.col("end_time").desc(), F.col("id").desc()
+    keys = ["line_no", "start_time", spec_col]
+    rest = [c for c in records.columns if c not in keys]
+    best = records.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct("end_time", "id")).alias("_r")
     )
-    return records.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*records.columns)
