@@ -52,3 +52,27 @@ def dedup_control(records: DataFrame, spec_col: str = "spec") -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct("end_time", "id")).alias("_r")
     )
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*records.columns)
+
+
+def scan_control_for_line(
+    records: DataFrame,
+    station: str,
+    line_id: int,
+    start,
+    end,
+    lookback_seconds: int = DEFAULT_LIMITS.control_lookback_seconds,
+) -> DataFrame:
+    """One line's records relevant to ``[start, end)``. The bounds are literals,
+    so the line and time predicates reach the Parquet (or JDBC) scan."""
+    from datetime import timedelta
+
+    lo = start - timedelta(seconds=lookback_seconds)
+    kept = records.where(
+        (F.col("line_no") == F.lit(line_id))
+        & (F.col("start_time") >= F.lit(lo).cast("timestamp_ntz"))
+        & (F.col("start_time") < F.lit(end).cast("timestamp_ntz"))
+    )
+    ranges = kept.sparkSession.createDataFrame(
+        [(line_id, start, end)], "line_id bigint, start timestamp_ntz, `end` timestamp_ntz"
+    )
+    return scan_control(kept, station, ranges, lookback_seconds)
