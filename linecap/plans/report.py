@@ -44,10 +44,7 @@ class StationBatches:
     """Planned products of the station stage of the report."""
 
     trimmed: DataFrame  # surviving 10 s buckets, long by station
-    summary: DataFrame  # one row per surviving station batch
-    sides: DataFrame  # SPC per batch, metric and side
-    metrics: DataFrame  # standards, cpk_avg and rate_avg per batch and metric
-    counts: DataFrame  # sample count and control rate per batch
+    wide: DataFrame  # one row per surviving station batch with every metric column
 
 
 def metric_rows(trimmed: DataFrame) -> DataFrame:
@@ -88,53 +85,47 @@ def station_batches(
     )
     rows = metric_rows(trimmed)
     sides, metrics = batch_metrics(rows, BATCH_KEYS, limits, behind_std)
-    return StationBatches(
-        trimmed,
-        checkpointed(batch_summary(trimmed)),
-        checkpointed(sides),
-        checkpointed(metrics),
-        checkpointed(count_and_control(rows, BATCH_KEYS)),
-    )
+    wide = batch_table(batch_summary(trimmed), sides, metrics, count_and_control(rows, BATCH_KEYS))
+    return StationBatches(trimmed, checkpointed(wide))
 
 
-def station_wide(sb: StationBatches, station: str) -> DataFrame:
-    """One row per surviving batch of a station with the report's metric columns."""
-    p = station
-    s = sb.sides.where(F.col("station") == station)
+def batch_table(summary: DataFrame, sides: DataFrame, metrics: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per station batch: its summary, sample count, control rate and
+    the metrics pivoted to ``{metric}_{stat}_{side}`` columns. All inputs hold
+    one row per batch (and metric and side), so the pivots are small."""
     side_aggs = []
     for m in METRICS:
         for side in SIDES:
             cond = (F.col("metric") == m) & (F.col("side") == side)
             for stat in SIDE_STATS:
-                side_aggs.append(F.max(F.when(cond, F.col(stat))).alias(f"{p}_{m}_{stat}_{side}"))
+                side_aggs.append(F.max(F.when(cond, F.col(stat))).alias(f"{m}_{stat}_{side}"))
             for cnt in SIDE_COUNTS:
-                side_aggs.append(F.max(F.when(cond, F.col(f"{cnt}_count"))).alias(f"{p}_{m}_{cnt}_count_{side}"))
-    wide = s.groupBy("line_id", "batch_id").agg(*side_aggs)
-    mt = sb.metrics.where(F.col("station") == station)
+                side_aggs.append(F.max(F.when(cond, F.col(f"{cnt}_count"))).alias(f"{m}_{cnt}_count_{side}"))
+    per_side = sides.groupBy(*BATCH_KEYS).agg(*side_aggs)
     m_aggs = []
     for m in METRICS:
         cond = F.col("metric") == m
         m_aggs += [
-            F.max(F.when(cond, F.col("standard"))).alias(f"{p}_{m}_standard"),
-            F.max(F.when(cond, F.col("cpk_avg"))).alias(f"{p}_{m}_cpk_avg"),
-            F.max(F.when(cond, F.col("rate_avg"))).alias(f"{p}_{m}_rate_avg"),
+            F.max(F.when(cond, F.col("standard"))).alias(f"{m}_standard"),
+            F.max(F.when(cond, F.col("cpk_avg"))).alias(f"{m}_cpk_avg"),
+            F.max(F.when(cond, F.col("rate_avg"))).alias(f"{m}_rate_avg"),
         ]
-    mwide = mt.groupBy("line_id", "batch_id").agg(*m_aggs)
-    summ = sb.summary.where(F.col("station") == station).select(
-        "line_id",
-        "batch_id",
-        F.col("start_datetime").alias(f"{p}_start_datetime"),
-        F.col("end_datetime").alias(f"{p}_end_datetime"),
-        F.col("norm_name").alias(f"{p}_norm_name"),
+    per_metric = metrics.groupBy(*BATCH_KEYS).agg(*m_aggs)
+    return (
+        summary.join(per_side, BATCH_KEYS, "left")
+        .join(per_metric, BATCH_KEYS, "left")
+        .join(counts, BATCH_KEYS, "left")
     )
-    cnt = sb.counts.where(F.col("station") == station).select(
+
+
+def station_wide(sb: StationBatches, station: str) -> DataFrame:
+    """One row per surviving batch of a station with the report's column names."""
+    w = sb.wide.where(F.col("station") == station)
+    keep = {"line_id", "batch_id"}
+    return w.select(
         "line_id",
         "batch_id",
-        F.col("count").alias(f"{p}_count"),
-        F.col("control_rate").alias(f"{p}_control_rate"),
-    )
-    return summ.join(wide, ["line_id", "batch_id"], "left").join(mwide, ["line_id", "batch_id"], "left").join(
-        cnt, ["line_id", "batch_id"], "left"
+        *[F.col(c).alias(f"{station}_{c}") for c in w.columns if c not in keep and c not in ("station", "buckets")],
     )
 
 
