@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecap.functions import r4, r6
 from linecap.operators.buckets import batch_summary, downsample, station_rows, trim_edges
 from linecap.operators.grid import behind_batch_standards, build_grid
 from linecap.operators.joins import asof_align
@@ -233,3 +234,41 @@ def front_width_cpk(spark: SparkSession, base: str) -> DataFrame:
         "front_zk_cpk_mc",
         "front_zk_cpk_avg",
     )
+
+
+def capability_trend(report: DataFrame) -> DataFrame:
+    """Per line, behind spec and day of the behind batch start: the number of
+    batches, the mean of the batches' width Cpk averages at both stations and
+    the width pass rate pooled over all their single readings."""
+    day = F.to_date("behind_start_datetime").alias("day")
+    sums = []
+    for st in ("front", "behind"):
+        q = F.col(f"{st}_zk_qualified_count_op") + F.col(f"{st}_zk_qualified_count_mc")
+        v = F.col(f"{st}_zk_valid_count_op") + F.col(f"{st}_zk_valid_count_mc")
+        sums += [
+            F.avg(f"{st}_zk_cpk_avg").alias(f"{st}_zk_cpk_mean"),
+            F.sum(q).alias(f"_{st}_q"),
+            F.sum(v).alias(f"_{st}_v"),
+        ]
+    g = report.groupBy("line_id", F.col("behind_norm_name").alias("spec"), day).agg(
+        F.count(F.lit(1)).alias("batches"), *sums
+    )
+    return g.select(
+        "line_id",
+        "spec",
+        "day",
+        "batches",
+        *[
+            c
+            for st in ("front", "behind")
+            for c in (
+                r4(F.col(f"{st}_zk_cpk_mean")).alias(f"{st}_zk_cpk_mean"),
+                r6(F.try_divide(F.col(f"_{st}_q"), F.col(f"_{st}_v"))).alias(f"{st}_zk_pass_rate"),
+            )
+        ],
+    )
+
+
+def spec_capability_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily width capability of every line and spec over the whole history."""
+    return capability_trend(batch_quality_report(spark, base))

@@ -62,3 +62,23 @@ def test_lines_do_not_affect_each_other(spark, small):
     two = quality_report(both, front2, behind2)
     assert two.where("line_id < 100").exceptAll(one).count() == 0
     assert two.where("line_id >= 100").count() == one.count()
+
+
+def test_capability_trend_pools_readings(spark):
+    from datetime import datetime as D
+
+    from linecap.plans.report import capability_trend
+
+    cols = ["line_id", "behind_norm_name", "behind_start_datetime"]
+    stats = []
+    for st in ("front", "behind"):
+        stats += [f"{st}_zk_cpk_avg"] + [f"{st}_zk_{c}_count_{s}" for c in ("qualified", "valid") for s in ("op", "mc")]
+    rows = [
+        (1, "S", D(2026, 1, 1, 1), 1.0, 8, 9, 10, 10, 2.0, 5, 5, 5, 5),
+        (1, "S", D(2026, 1, 1, 5), 2.0, 2, 1, 10, 10, None, 0, 0, 0, 0),
+    ]
+    schema = ", ".join(f"{c} {'bigint' if c == 'line_id' else 'string' if c == 'behind_norm_name' else 'timestamp_ntz' if c.endswith('datetime') else 'double' if c.endswith('avg') else 'int'}" for c in cols + stats)
+    out = capability_trend(spark.createDataFrame(rows, schema)).first()
+    assert out.batches == 2
+    assert out.front_zk_cpk_mean == 1.5 and out.front_zk_pass_rate == 0.5
+    assert out.behind_zk_cpk_mean == 2.0 and out.behind_zk_pass_rate == 1.0
