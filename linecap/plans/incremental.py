@@ -10,7 +10,7 @@ input changes nothing.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -238,6 +238,17 @@ def refresh(
         "line_id",
         F.timestamp_add("SECOND", F.lit(-limits.reading_lookback_seconds), F.col("resume_start")).alias("_from"),
     )
+    # Literal bounds reach the Parquet scan, so row groups and day partitions
+    # outside them are skipped: lines with a stored batch are read from the
+    # earliest lookback start on; the few lines without one (a short literal
+    # list) are read whole. The exact per-line bound is applied after the join.
+    lower = starts.agg(F.min("_from")).first()[0]
+    fresh_lines = [r[0] for r in starts.where(F.col("_from").isNull()).select("line_id").collect()]
+    if lower is not None:
+        bounded = F.col("dt") >= F.lit(lower).cast("timestamp_ntz")
+        if fresh_lines:
+            bounded = bounded | F.col("line_id").isin(fresh_lines)
+        frames = frames.where(bounded)
     f = join_small(frames, starts, ["line_id"], "left").where(F.col("_from").isNull() | (F.col("dt") >= F.col("_from")))
     if end is not None:
         f = f.where(F.col("dt") <= F.lit(end).cast("timestamp_ntz"))
@@ -248,6 +259,12 @@ def refresh(
     )
 
     def recent(records: DataFrame) -> DataFrame:
+        if lower is not None:
+            lo = lower - timedelta(seconds=limits.control_lookback_seconds)
+            keep = F.col("start_time") >= F.lit(lo).cast("timestamp_ntz")
+            if fresh_lines:
+                keep = keep | F.col("line_no").isin(fresh_lines)
+            records = records.where(keep)
         r = join_small(records, ctl_from, ["line_no"], "left")
         return r.where(F.col("_cfrom").isNull() | (F.col("start_time") >= F.col("_cfrom"))).drop("_cfrom")
 
