@@ -158,11 +158,14 @@ def build_anchors(
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
+    with_batches: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Filled, batch-numbered anchors and the per-line bounds.
 
     ``bounds`` (``line_id``, ``first_ts``, ``last_ts`` in epoch seconds) sets
     each line's grid range; by default it runs from the first to the last frame.
+    ``with_batches=False`` stops after the fill (batch and standard columns
+    stay NULL), for consumers that only need the filled readings.
     """
     S = options.slice_seconds
     if S % limits.bucket_seconds:
@@ -215,6 +218,16 @@ def build_anchors(
     filled = filled.withColumn("front_spec", normalize_spec("front_norm_name")).withColumn(
         "behind_spec", normalize_spec("behind_norm_name")
     )
+    if not with_batches:
+        plain = filled.select(
+            "*",
+            *[F.lit(None).cast("bigint").alias(c) for c in ("front_batch", "behind_batch", "front_run", "behind_run")],
+            F.lit(None).cast("boolean").alias("matched"),
+            F.lit(None).cast("struct<batch:bigint,zl:double,zk:double,end_ts:bigint>").alias("front_std"),
+        )
+        out = checkpointed(plain)
+        release(kept)
+        return out, bounds
     runs = segmented_runs(
         filled, ["line_id"], ORDER, {"front_batch": "front_spec", "behind_batch": "behind_spec"}, keep=kept
     )
@@ -292,10 +305,13 @@ def build_grid(
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
+    with_batches: bool = True,
 ) -> Grid:
     """Plan the grid of landed ``sensor_frames`` rows, optionally with the
     (deduplicated) control records whose standards it carries."""
-    anchors, bounds = build_anchors(raw_frames, front_records, behind_records, options, limits, bounds)
+    anchors, bounds = build_anchors(
+        raw_frames, front_records, behind_records, options, limits, bounds, with_batches
+    )
     return Grid(anchors, expand_seconds(anchors, options.slice_seconds), bounds, options.slice_seconds)
 
 

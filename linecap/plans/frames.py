@@ -38,21 +38,23 @@ def frame_dedup(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _grid(spark: SparkSession, base: str, front=False, behind=False, options: GridOptions = DEFAULT_GRID):
+def _grid(
+    spark: SparkSession, base: str, front=False, behind=False, options: GridOptions = DEFAULT_GRID, batches=True
+):
     fr = dedup_control(tables.control_records(spark, base, "front")) if front else None
     br = tables.control_records(spark, base, "behind") if behind else None
-    return build_grid(tables.sensor_frames(spark, base), fr, br, options)
+    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches)
 
 
 def time_grid_densify(spark: SparkSession, base: str) -> DataFrame:
     """Every second from each line's first to last frame, flagging seconds that
     hold at least one landed row."""
-    return _grid(spark, base).seconds.select("line_id", "dt", "has_frame")
+    return _grid(spark, base, batches=False).seconds.select("line_id", "dt", "has_frame")
 
 
 def forward_fill(spark: SparkSession, base: str) -> DataFrame:
     """Per line and grid second, the latest known value of every tag."""
-    return _grid(spark, base).seconds.select(*GRID_COLUMNS)
+    return _grid(spark, base, batches=False).seconds.select(*GRID_COLUMNS)
 
 
 def batch_identify(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +78,7 @@ def running_state_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
     """10 s buckets of the filled grid taking each bucket's first second."""
-    return downsample(_grid(spark, base).seconds).select("line_id", "bucket_start", *TAG_COLUMNS)
+    return downsample(_grid(spark, base, batches=False).seconds).select("line_id", "bucket_start", *TAG_COLUMNS)
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
