@@ -73,3 +73,23 @@ def test_apply_replaces_whole_row_and_rerun_changes_nothing(spark):
     again = spark.createDataFrame(list(rows.values()), stored.schema)
     _, acts2 = merge(again)
     assert {r.action for r in acts2.collect()} <= {"discard", "skip"}
+
+
+def test_compare_reports_lists_missing_extra_and_differing(spark):
+    from linecap.plans.incremental import compare_reports
+
+    cols = "pk bigint, line_id bigint, behind_start_datetime timestamp_ntz, behind_zk_mean_op float"
+    stored = to_stored(spark.createDataFrame(
+        [
+            (1, 1, D(2026, 1, 1, 1), 1.0),
+            (2, 1, D(2026, 1, 1, 2), 2.0),
+            (3, 1, D(2026, 1, 1, 2), 2.5),
+            (4, 1, D(2026, 1, 1, 4), 4.0),
+        ],
+        cols,
+    ))
+    fresh = to_stored(spark.createDataFrame(
+        [(None, 1, D(2026, 1, 1, 1), 1.0), (None, 1, D(2026, 1, 1, 2), 2.0), (None, 1, D(2026, 1, 1, 3), 3.0)], cols
+    )).drop("pk")
+    got = {r.behind_start_datetime.hour: (r.status, r.diff_columns) for r in compare_reports(stored, fresh).collect()}
+    assert got == {2: ("differs", ["behind_zk_mean_op"]), 3: ("missing", None), 4: ("extra", None)}
