@@ -421,3 +421,10 @@ def report_parquet_upsert(spark: SparkSession, base: str) -> DataFrame:
     previous = checkpointed(previous.select(*STORED_COLUMNS))
     merged = checkpointed(refresh(previous, *_inputs(spark, base)))
     return upsert_parquet_partitions(spark, path, merged, previous).select(*STORED_COLUMNS)
+
+
+def export_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as Parquet partitioned by line, and return it as written."""
+    report.write.mode("overwrite").partitionBy("line_id").parquet(path)
+    written = report.sparkSession.read.parquet(path)
+    return written.select(*report.columns)

@@ -1,5 +1,7 @@
 """A refresh of the stored report is idempotent and keeps storage keys."""
 
+import os
+
 from linecap.plans.incremental import refresh, to_stored, write_report
 from linecap.sources import tables
 
@@ -36,3 +38,17 @@ def test_refresh_from_empty_equals_full_run(spark, small, scratch):
     cols = full.columns
     assert merged.select(*cols).exceptAll(full).count() == 0
     assert full.exceptAll(merged.select(*cols)).count() == 0
+
+
+def test_export_round_trip(spark, small, scratch):
+    from linecap.plans.incremental import export_report
+    from linecap.plans.report import quality_report
+
+    rep = quality_report(
+        tables.sensor_frames(spark, small),
+        tables.control_records(spark, small, "front"),
+        tables.control_records(spark, small, "behind"),
+    )
+    back = export_report(rep, f"{scratch}/export")
+    assert back.exceptAll(rep).count() == 0 and rep.exceptAll(back).count() == 0
+    assert os.path.isdir(f"{scratch}/export/line_id=1")
