@@ -14,18 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-
-def checkpoint_root(df: DataFrame) -> str:
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+from linecap.session import shared_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint folder and continue
     from the written copy."""
-    path = f"{checkpoint_root(df)}/linecap-stage-{uuid.uuid4().hex}"
+    path = f"{shared_root(df.sparkSession)}/linecap-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,10 +30,17 @@ def get_session(master: str | None = None, app: str = "linecap", conf: dict | No
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, where jobs keep tables they write
-    for themselves (stream checkpoints, staged partitions)."""
+    for themselves (stream checkpoints, staged partitions).
+
+    A session that runs in one process may leave it unset and gets a new
+    temporary folder; on a cluster it must name a folder every executor reaches.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="linecap-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
