@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +25,9 @@ def words_of(text: Column) -> Column:
     """The words of a text: maximal runs without a separating character."""
     spaced = F.translate(text, WORD_SPACE, " " * len(WORD_SPACE))
     return F.filter(F.split(spaced, " "), lambda w: w != "")
+
+
+def mapped_columns(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A batch with columns added at its end in place of those of the same names."""
+    kept = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in added}
+    return pa.RecordBatch.from_pydict(kept | added)
