@@ -32,8 +32,8 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 #: The vocabulary's own split of a text into pieces that are merged apart.
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
-#: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pieces whose tokens a worker remembers: the first ones it meets, so the frequent ones.
+REMEMBERED = 300_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -44,6 +44,13 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _spelled(spec: dict) -> dict[int, bytes]:
+    """The bytes that each token id stands for."""
+    stand_in = _byte_alphabet()
+    special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+    return {i: bytes(stand_in[c] for c in t) for t, i in spec["model"]["vocab"].items() if i not in special} | special
+
+
 class Vocabulary(dict):
     """Maps a piece of text to its packed token ids, encoding it on first use."""
 
@@ -52,27 +59,20 @@ class Vocabulary(dict):
         import regex
 
         spec = json.loads(source)
-        stand_in = _byte_alphabet()
-        as_bytes = lambda token: bytes(stand_in[c] for c in token)
         ids = spec["model"]["vocab"]
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(merges)}
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in reversed(merges)}
         self.automaton = ahocorasick.Automaton()
-        spelled = {i: as_bytes(t) for t, i in ids.items() if t not in special}
-        for i, b in spelled.items():
-            if len(b) == 1 or i in self.parts:
+        for i, b in _spelled(spec).items():
+            if i not in special.values() and (len(b) == 1 or i in self.parts):
                 self.automaton.add_word(b.decode("latin-1"), (i, len(b)))
         self.automaton.make_automaton()
-        spelled |= {i: t.encode() for t, i in special.items()}
-        table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
-        self.buffer = np.frombuffer(b"".join(table), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, table)])
         self.pieces = regex.compile(SPLIT).findall
         self.special = {t: np.uint32(i).tobytes() for t, i in special.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.apart = functools.lru_cache(1 << 18)(self._apart)
+        self.apart = functools.lru_cache(1 << 16)(self._apart)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts of a token at one of its edges, outermost first, each with the
@@ -119,9 +119,8 @@ class Vocabulary(dict):
                 at -= chosen.pop()[1]
                 left = undo.pop()
         packed = np.array([t for t, _ in chosen], "<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = packed
+        if len(self) < REMEMBERED:
+            self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -134,6 +133,16 @@ class Vocabulary(dict):
     def encode_plain(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
+
+class Spelling:
+    """The bytes of all tokens in one buffer, with the offset of each."""
+
+    def __init__(self, source: str):
+        spelled = _spelled(json.loads(source))
+        table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.buffer = np.frombuffer(b"".join(table), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, table)])
+
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, "<u4").astype(np.int64)
         first, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
@@ -141,9 +150,8 @@ class Vocabulary(dict):
         return self.buffer[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace")
 
 
-@functools.lru_cache(2)
-def _vocabulary(source: str) -> Vocabulary:
-    return Vocabulary(source)
+_vocabulary = functools.lru_cache(2)(Vocabulary)
+_spelling = functools.lru_cache(2)(Spelling)
 
 
 def vocabulary_source(path: str | None = None) -> str:
@@ -172,9 +180,9 @@ def decode(docs: DataFrame, source: str, ids: str = "ids") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
+        spelling = _spelling(shared.value)
         for batch in batches:
-            texts = [vocabulary.decode(x.as_py() or b"") for x in batch.column(ids)]
+            texts = [spelling.decode(x.as_py() or b"") for x in batch.column(ids)]
             yield mapped_columns(batch, {"decoded": pa.array(texts, pa.string())})
 
     kept = [f for f in docs.schema if f.name != "decoded"]
