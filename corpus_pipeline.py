@@ -8,8 +8,9 @@ written copy to the next one, so a lost executor costs no more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linecap.llm import quality_rules
+from linecap.llm import bpe, jaccard_join, quality_rules, source_mixing, toxicity
 from linecap.llm.corpus import corpus_table
 from linecap.operators.materialize import checkpointed
 
@@ -19,8 +20,36 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return quality_rules.judge(docs).where("kept").select(*docs.columns)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents that are more likely clean than toxic."""
+    return toxicity.score(docs, toxicity.fitted(spark, docs, base)).where("score < 0.5").select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """One document of each near-duplicate group: that with the least id."""
+    groups = jaccard_join.near_duplicates(docs)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents repeated or left out so that sources reach their target weights."""
+    return source_mixing.mix(docs).select(*docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Token ids of every text, and whether they decode to the same text."""
+    source = bpe.vocabulary_source()
+    done = bpe.decode(bpe.encode(docs, source), source)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return done.select("doc_id", "source", "lang", "ids", n_tokens.alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
 STAGES = [
     ("quality_rules", keep_quality),
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_near_copies),
+    ("source_mixing", mix_sources),
+    ("encoding", encode_texts),
 ]
 
 
