@@ -8,7 +8,7 @@ foresees many meetings, a document's prefix is longer, and its partners must
 share correspondingly more of it before they are compared.
 
 Documents that meet in an n-gram are not paired with each other but with the
-first few of them. Found links join documents into components, pairs inside a
+first few of them, and at first only with the one they share most with. Found links join documents into components, pairs inside a
 component need no comparison, and n-grams that join several components are taken up
 again with eight times as many first documents until all their pairs are settled. A group of
 thousands of near copies so costs a few comparisons for each, and no link is lost.
@@ -37,8 +37,8 @@ from linecap.operators.materialize import checkpointed
 
 #: Counters of the n-gram sketch and bits of the filter that finds candidates' texts.
 SKETCH, FILTER = 1 << 18, 1 << 22
-#: Foreseen meetings in a prefix from which one more shared n-gram is asked for.
-COSTS = (100, 1_000, 10_000)
+#: Estimated meetings in a prefix from which one more shared n-gram is asked for.
+COSTS = (4, 16, 64, 1_000, 10_000)
 
 
 def ngrams(text: str | None, width: int) -> np.ndarray:
@@ -90,7 +90,7 @@ def prefixes(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 often = np.where(seen > usual, seen, 0)
                 order = np.lexsort((grams, often))
                 spare = n - -(-n * percent // 100)
-                cost = often[order[: spare + 1]].sum()
+                cost = np.maximum(often[order[: spare + 1]], 1).sum()
                 share = min(1 + sum(cost > c for c in COSTS), max(n - spare, 1))
                 rows.append((n, xxhash.xxh3_128_digest(grams.tobytes()), (grams[order[: spare + share]] >> np.uint64(16)).astype(np.int64) if n else [], share))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32()))] if rows else []
@@ -124,20 +124,20 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     joined = pairs.join(left, "a").join(right, "b")
-    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return joined.where(near).where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+    return joined.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, set size ``n_shingles`` and ``component_id``, the least key reachable over links."""
     every = checkpointed(prefixes(docs, key, text, width, percent))
-    classes = every.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "share", "grams")).alias("x"))
-    grams = classes.select("x.id", "x.share", F.explode("x.grams").alias("gram"))
-    met = F.count("*").over(Window.partitionBy("gram"))
-    meetings = checkpointed(grams.withColumn("met", met).where("met > 1"))
-    sets = candidate_sets(docs, meetings.select("id").distinct(), key, text, width)
+    classes = every.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "share", "grams")).alias("x"))
+    grams = classes.select("x.id", "x.n", "x.share", F.explode("x.grams").alias("gram"))
+    same = Window.partitionBy("gram")
+    meetings = checkpointed(grams.withColumns({"met": F.count("*").over(same), "asked": F.min("share").over(same)}).where("met > 1"))
+    often_met = meetings.groupBy("id").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
+    sets = candidate_sets(docs, often_met.where("n >= asked").select("id"), key, text, width)
     largest = meetings.agg(F.max("met")).first()[0] or 0
-    groups, tested, first = None, None, 2
+    groups, tested, first = None, None, 1
     while largest:
         rows = meetings.withColumn("group", F.col("id"))
         if groups is not None:
@@ -145,19 +145,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             split = rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
             rows = checkpointed(rows.join(split, "gram", "left_semi"))
         place = F.row_number().over(Window.partitionBy("gram").orderBy("id"))
-        leaders = rows.withColumn("place", place).where(F.col("place") <= first).select("gram", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("share").alias("share_b"))
-        pairs = rows.join(leaders, "gram").where("id > b and group != group_b")
-        pairs = pairs.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("n"), F.first(F.least("share", "share_b")).alias("least")).where("n >= least").select("a", "b")
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        leaders = rows.withColumn("place", place).where(F.col("place") <= first).select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "share", "group")])
+        pairs = rows.join(leaders, "gram").where("id > id_b and group != group_b")
+        pairs = pairs.where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+        pairs = pairs.groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"), F.first(F.least("share", "share_b")).alias("least"))
+        pairs = pairs.where("shared >= least")
+        if tested is None:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+        else:
+            pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
         pairs = checkpointed(pairs)
         links = checkpointed(similar(pairs, sets, percent))
         if not links.isEmpty():
             groups = components(links if groups is None else links.union(groups))
         if first >= largest:
             break
+        first *= 2 if tested is None else 8
         tested = pairs if tested is None else tested.union(pairs)
-        first *= 8
     owners = classes.select("digest", F.col("x.id").alias("owner"))
     named = every.select("id", "n", "digest").join(owners, "digest", "left")
     if groups is not None:
