@@ -150,8 +150,14 @@ class Spelling:
         return self.buffer[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace")
 
 
-_vocabulary = functools.lru_cache(2)(Vocabulary)
-_spelling = functools.lru_cache(2)(Spelling)
+@functools.lru_cache(2)
+def _vocabulary(source: str) -> Vocabulary:
+    return Vocabulary(source)
+
+
+@functools.lru_cache(2)
+def _spelling(source: str) -> Spelling:
+    return Spelling(source)
 
 
 def vocabulary_source(path: str | None = None) -> str:

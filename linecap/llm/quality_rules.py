@@ -120,9 +120,14 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with their measures, ``broken_rules`` and ``kept``."""
+    """``docs`` with their measures, ``broken_rules`` and ``kept``.
+
+    The row number in ``kept`` is always true. It keeps the optimiser from moving a
+    filter on ``kept`` below the projection, where every use of a measure would
+    compute it again.
+    """
     df = with_measures(docs.drop("broken_rules", "kept"), text).withColumn("broken_rules", compile_rules(rules))
-    return df.withColumn("kept", F.size("broken_rules") == 0)
+    return df.withColumn("kept", (F.size("broken_rules") == 0) & (F.monotonically_increasing_id() >= 0))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
