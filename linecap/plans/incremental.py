@@ -19,7 +19,16 @@ from linecap.operators.materialize import checkpointed
 from linecap.operators.sizing import join_small
 from linecap.plans.report import quality_report
 from linecap.session import run_folder
-from linecap.settings import DEFAULT_GRID, DEFAULT_LIMITS, GridOptions, Limits, report_columns
+from linecap.settings import (
+    BOOL_COLUMNS,
+    DEFAULT_GRID,
+    DEFAULT_LIMITS,
+    SPEC_COLUMNS,
+    TAG_COLUMNS,
+    GridOptions,
+    Limits,
+    report_columns,
+)
 from linecap.sources import tables
 
 REPORT_KEY = ["line_id", "behind_start_datetime"]
@@ -220,6 +229,24 @@ def apply_actions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return kept.unionByName(to_stored(upd)).unionByName(to_stored(ins))
 
 
+def seed_rows(frames: DataFrame, starts: DataFrame) -> DataFrame:
+    """One frame row per line at its slice start (``_from``) with the last value that
+    each tag reported before it, landed before anything else.
+
+    Tags that are sent on change alone so keep their value when a refresh reads the
+    history from the slice start on. The older rows are reduced to one per line
+    where they are read.
+    """
+    older = join_small(frames, starts.where(F.col("_from").isNotNull()), ["line_id"]).where(F.col("dt") < F.col("_from"))
+
+    def last(c: str):
+        given = F.col(c).isNotNull() if c in SPEC_COLUMNS + BOOL_COLUMNS else F.col(c).isNotNull() & ~F.isnan(c)
+        return F.max_by(c, F.when(given, F.struct("dt", "ingested_at"))).alias(c)
+
+    rows = older.groupBy("line_id", F.col("_from").alias("dt")).agg(*[last(c) for c in TAG_COLUMNS])
+    return rows.withColumn("ingested_at", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).select(*frames.columns)
+
+
 def refresh(
     stored: DataFrame,
     lines: DataFrame,
@@ -244,6 +271,7 @@ def refresh(
     # list) are read whole. The exact per-line bound is applied after the join.
     lower = starts.agg(F.min("_from")).first()[0]
     fresh_lines = [r[0] for r in starts.where(F.col("_from").isNull()).select("line_id").collect()]
+    seeds = seed_rows(frames, starts) if lower is not None else frames.limit(0)
     if lower is not None:
         bounded = F.col("dt") >= F.lit(lower).cast("timestamp_ntz")
         if fresh_lines:
@@ -252,7 +280,7 @@ def refresh(
     f = join_small(frames, starts, ["line_id"], "left").where(F.col("_from").isNull() | (F.col("dt") >= F.col("_from")))
     if end is not None:
         f = f.where(F.col("dt") <= F.lit(end).cast("timestamp_ntz"))
-    f = f.drop("_from")
+    f = f.drop("_from").select(*frames.columns).unionByName(seeds)
     ctl_from = starts.select(
         F.col("line_id").alias("line_no"),
         F.timestamp_add("SECOND", F.lit(-limits.control_lookback_seconds), F.col("_from")).alias("_cfrom"),

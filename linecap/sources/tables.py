@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecap.settings import TAG_COLUMNS
+from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS, TAG_COLUMNS
 
 SENSOR_FRAME_COLUMNS = ("line_id", "dt", *TAG_COLUMNS, "ingested_at")
 
@@ -24,8 +24,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def frame_type(column: str) -> str:
+    if column == "line_id":
+        return "bigint"
+    if column in ("dt", "ingested_at"):
+        return "timestamp_ntz"
+    return "string" if column in SPEC_COLUMNS else "boolean" if column in BOOL_COLUMNS else "double"
+
+
 def sensor_frames(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "sensor_frames").select(*SENSOR_FRAME_COLUMNS)
+    """Landed sensor rows in their declared types: a column without any value may
+    have been stored in another one."""
+    return read_table(spark, base, "sensor_frames").select(*[F.col(c).cast(frame_type(c)).alias(c) for c in SENSOR_FRAME_COLUMNS])
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
@@ -52,7 +62,7 @@ def control_records(spark: SparkSession, base: str, station: str) -> DataFrame:
         "end_time",
         "std1",
         "std2",
-        "spec",
+        F.col("spec").cast("string").alias("spec"),
     )
 
 

@@ -27,13 +27,9 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def _file_stream(spark, source, columns, max_files_per_trigger, file_glob) -> DataFrame:
-    batch = spark.read
-    reader = spark.readStream
     if file_glob:
-        batch = batch.option("pathGlobFilter", file_glob)
-        reader = reader.option("pathGlobFilter", file_glob)
-    schema = batch.parquet(source).select(*columns).schema
-    reader = reader.schema(schema)
+        source = f"{source}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(source).select(*columns).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source).select(*columns)
@@ -61,7 +57,7 @@ def start_sensor_landing(
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Stream landed sensor files of the folder ``source`` (optionally only
-    names matching ``file_glob``) into ``folder/frames``, one row per line and
+    files, or folders of part files, matching ``file_glob``) into ``folder/frames``, one row per line and
     second, keeping the checkpoint in ``folder/checkpoint``."""
     stream = _file_stream(spark, source, FRAME_COLUMNS, max_files_per_trigger, file_glob)
     w = stream.writeStream.foreachBatch(lambda df, i: merge_sensor_batch(df, i, folder)).option(

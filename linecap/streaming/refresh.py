@@ -13,25 +13,27 @@ from linecap.sources.payloads import pivot_readings
 from linecap.streaming.landing import read_frames, read_readings, start_payload_landing, start_sensor_landing
 
 
-def sensor_stream_landing(spark: SparkSession, base: str) -> DataFrame:
+def sensor_stream_landing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the landed sensor rows into a deduplicated frame table and return
-    it once every available row has been consumed."""
-    folder = run_folder(spark, "sensor-stream")
-    start_sensor_landing(spark, base, folder, file_glob="sensor_frames.parquet").awaitTermination()
+    it once every available row has been consumed. A run with the ``folder`` of an
+    earlier one resumes it."""
+    folder = folder or run_folder(spark, "sensor-stream")
+    start_sensor_landing(spark, base, folder, file_glob="sensor_frames.parquet*").awaitTermination()
     return read_frames(spark, folder)
 
 
-def payload_stream_landing(spark: SparkSession, base: str) -> DataFrame:
+def payload_stream_landing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream raw payloads into typed readings (unusable ones quarantined) and
-    return the readings once every available payload has been consumed."""
-    folder = run_folder(spark, "payload-stream")
+    return the readings once every available payload has been consumed. A run with
+    the ``folder`` of an earlier one resumes it."""
+    folder = folder or run_folder(spark, "payload-stream")
     start_payload_landing(
         spark,
         base,
         folder,
         tables.tag_map(spark, base),
         tables.lines(spark, base),
-        file_glob="tag_payloads.parquet",
+        file_glob="tag_payloads.parquet*",
     ).awaitTermination()
     return read_readings(spark, folder)
 
@@ -70,7 +72,7 @@ def streaming_refresh(spark: SparkSession, base: str) -> DataFrame:
         merged.write.mode("overwrite").parquet(f"{folder}/reports/version={batch_id + 1}")
 
     start_payload_landing(
-        spark, base, folder, tag_map, lines, on_batch=on_batch, file_glob="tag_payloads.parquet"
+        spark, base, folder, tag_map, lines, on_batch=on_batch, file_glob="tag_payloads.parquet*"
     ).awaitTermination()
     last = spark.read.parquet(f"{folder}/reports").agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{folder}/reports/version={last}")
