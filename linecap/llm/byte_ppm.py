@@ -198,7 +198,7 @@ def learned_trie(vocabulary: DataFrame, max_symbols: int = MAX_SYMBOLS) -> Trie:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sums = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(8)).astype(np.int64)), pa.array((keys & np.uint64(255)).astype(np.int32)), pa.array(sums)], ["context", "symbol", "n"])
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(8)).astype(np.int64)), pa.array((keys & np.uint64(255)).astype(np.int32)), pa.array(sums)], ["context", "symbol", "n"])
         for batch in batches:
             k, s = context_counts(batch.column("word").to_pylist(), batch.column("seen").to_numpy())
             keys, sums = _summed(np.concatenate([keys, k]), np.concatenate([sums, s]))

@@ -84,7 +84,7 @@ def spelled(chunks: frozenset[int]) -> str:
 def containment(a: frozenset[int], b: frozenset[int]) -> float:
     if not a or not b:
         return float(a == b)
-    weight = lambda chunks: sum(c & 255 for c in chunks)
+    weight = lambda chunks: sum(c & 255 for c in chunks)
     return weight(a & b) / min(weight(a), weight(b))
 
 

@@ -102,7 +102,7 @@ def prefixes(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
 
 def candidate_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """The n-gram sets of the documents in ``ids``. A filter of fixed size keeps most others out."""
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER))
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER))
     wanted = np.zeros(FILTER, bool)
     wanted[ids.select(slot("id").alias("s")).distinct().toArrow()["s"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
