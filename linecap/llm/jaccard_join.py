@@ -137,6 +137,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     often_met = meetings.groupBy("id").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
     sets = candidate_sets(docs, often_met.where("n >= asked").select("id"), key, text, width)
     largest = meetings.agg(F.max("met")).first()[0] or 0
+    # Of the shorter-reaching prefix of a pair, all common n-grams are shared prefix
+    # n-grams, so what a pair has in common beyond them is at most the rest of that set.
+    rest = lambda n, share: F.ceil(F.col(n) * percent / 100) - F.col(share)
+    beyond = F.greatest(rest("n", "share"), rest("n_b", "share_b"))
     groups, tested, first = None, None, 1
     while largest:
         rows = meetings.withColumn("group", F.col("id"))
@@ -148,8 +152,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         leaders = rows.withColumn("place", place).where(F.col("place") <= first).select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "share", "group")])
         pairs = rows.join(leaders, "gram").where("id > id_b and group != group_b")
         pairs = pairs.where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        pairs = pairs.groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"), F.first(F.least("share", "share_b")).alias("least"))
-        pairs = pairs.where("shared >= least")
+        pairs = pairs.groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"), F.first(F.least("share", "share_b")).alias("least"), F.first(beyond).alias("beyond"), F.first(F.col("n") + F.col("n_b")).alias("both"))
+        pairs = pairs.where("shared >= least").where((100 + percent) * (F.col("shared") + F.col("beyond")) >= percent * F.col("both"))
         if tested is None:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
         else:
