@@ -149,15 +149,35 @@ def decide_actions(candidates: DataFrame, points: DataFrame) -> DataFrame:
     return c.select(*candidates.columns, action.alias("action"))
 
 
-def boundary_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge decisions for behind control records taken as candidate batches."""
-    cands = tables.control_records(spark, base, "behind").select(
+def merge_records(stored: DataFrame, lines: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Behind control records taken as candidate batches: the merge decision of
+    each, and the stored report with the decisions applied (not yet written)."""
+    cands = records.select(
         "id",
         F.col("line_no").alias("line_id"),
         F.col("start_time").alias("start"),
         F.col("end_time").alias("end"),
+        "spec",
+        "std2",
+    )
+    acts = checkpointed(decide_actions(cands, resume_points(stored, lines)))
+    batches = acts.select(
+        "line_id",
+        F.col("start").alias("behind_start_datetime"),
+        F.col("end").alias("behind_end_datetime"),
+        F.col("spec").alias("behind_norm_name"),
+        F.col("std2").cast("float").alias("behind_zk_standard"),
+        "action",
     )
-    acts = decide_actions(cands, resume_point(spark, base))
+    return acts, apply_actions(stored, to_stored(batches, "action").drop("pk", "id", "extra_info"))
+
+
+def boundary_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge behind control records into a copy of the stored report as if they were
+    new batches, and return the decision on each."""
+    stored = tables.batch_reports(spark, base)
+    acts, merged = merge_records(stored, tables.lines(spark, base), tables.control_records(spark, base, "behind"))
+    write_report(merged, f"{run_folder(spark, 'boundary-merge')}/report")
     return acts.select(
         "id",
         F.col("line_id").alias("line_no"),
@@ -197,17 +217,12 @@ def next_pk(stored: DataFrame) -> int:
     return int(m or 0) + 1
 
 
-def to_stored(rows: DataFrame) -> DataFrame:
-    """Report rows in the stored layout (keys and note included)."""
-    cols = []
-    for c in STORED_COLUMNS:
-        if c in rows.columns:
-            cols.append(F.col(c))
-        elif c == "extra_info" or c == "id":
-            cols.append(F.lit(None).cast("string").alias(c))
-        else:
-            cols.append(F.lit(None).cast("bigint").alias(c))
-    return rows.select(*cols)
+def to_stored(rows: DataFrame, *also: str) -> DataFrame:
+    """Report rows in the stored layout (keys and note included), missing columns
+    NULL, followed by the columns ``also``."""
+    types = {"pk": "bigint", "id": "string", **dict(report_columns()), "extra_info": "string"}
+    cols = [F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c) for c in STORED_COLUMNS]
+    return rows.select(*cols, *also)
 
 
 def apply_actions(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -122,11 +122,28 @@ def start_payload_landing(
     return w.start()
 
 
-def read_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed readings: one row per line, column and second; where chunks
-    overlap, the later fetch wins."""
-    r = spark.read.parquet(f"{folder}/readings")
+READING_SCHEMA = (
+    "line_id bigint, column_name string, dt timestamp_ntz, str_value string, num_value double, "
+    "bool_value boolean, fetched_at timestamp_ntz, payload_id bigint"
+)
+
+
+def read_fetched_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed readings with the time they were fetched: one row per line, column
+    and second; where chunks overlap, the later fetch wins.
+
+    Only readings of each chunk's last usable payload count, so a chunk that came
+    back without readings no longer shows those of an earlier fetch.
+    """
     order = F.struct("fetched_at", "payload_id")
+    log = spark.read.parquet(f"{folder}/payloads").select("chunk_id", "fetched_at", "payload_id")
+    last = log.groupBy("chunk_id").agg(F.max(order).alias("_w")).select("_w.payload_id")
+    r = spark.read.schema(READING_SCHEMA).parquet(f"{folder}/readings").join(last, "payload_id", "left_semi")
     return r.groupBy("line_id", "column_name", "dt").agg(
-        F.max_by(F.struct("str_value", "num_value", "bool_value"), order).alias("_v")
+        F.max_by(F.struct("str_value", "num_value", "bool_value", "fetched_at"), order).alias("_v")
     ).select("line_id", "column_name", "dt", "_v.*")
+
+
+def read_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed readings, one row per line, column and second."""
+    return read_fetched_readings(spark, folder).drop("fetched_at")

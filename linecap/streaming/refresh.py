@@ -10,7 +10,13 @@ from linecap.session import run_folder
 from linecap.settings import TAG_COLUMNS
 from linecap.sources import tables
 from linecap.sources.payloads import pivot_readings
-from linecap.streaming.landing import read_frames, read_readings, start_payload_landing, start_sensor_landing
+from linecap.streaming.landing import (
+    read_fetched_readings,
+    read_frames,
+    read_readings,
+    start_payload_landing,
+    start_sensor_landing,
+)
 
 
 def sensor_stream_landing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -39,10 +45,10 @@ def payload_stream_landing(spark: SparkSession, base: str, folder: str | None =
 
 
 def frames_of_readings(readings: DataFrame) -> DataFrame:
-    """Landed readings as sensor-frame rows (one per line and second)."""
-    return pivot_readings(readings, TAG_COLUMNS).withColumn(
-        "ingested_at", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    )
+    """Landed readings as sensor-frame rows, ingested when they were fetched (one
+    row per line, second and fetch)."""
+    wide = pivot_readings(readings, TAG_COLUMNS, ("line_id", "dt", "fetched_at"))
+    return wide.withColumnRenamed("fetched_at", "ingested_at")
 
 
 def latest_version(spark: SparkSession, folder: str, upto: int) -> DataFrame:
@@ -67,7 +73,7 @@ def streaming_refresh(spark: SparkSession, base: str) -> DataFrame:
 
     def on_batch(batch_id: int) -> None:
         stored = latest_version(spark, folder, batch_id).drop("version")
-        landed = frames_of_readings(read_readings(spark, folder)).select(*sensors.columns)
+        landed = frames_of_readings(read_fetched_readings(spark, folder)).select(*sensors.columns)
         merged = refresh(stored, lines, tag_map, sensors.unionByName(landed), front, behind)
         merged.write.mode("overwrite").parquet(f"{folder}/reports/version={batch_id + 1}")
 

@@ -2,7 +2,14 @@
 
 from datetime import datetime as D
 
-from linecap.plans.incremental import apply_actions, decide_actions, resume_points, to_stored
+from linecap.plans.incremental import (
+    apply_actions,
+    decide_actions,
+    merge_records,
+    resume_points,
+    to_stored,
+    write_report,
+)
 
 CAND = "id string, line_id bigint, start timestamp_ntz, end timestamp_ntz"
 
@@ -75,6 +82,25 @@ def test_apply_replaces_whole_row_and_rerun_changes_nothing(spark):
     assert {r.action for r in acts2.collect()} <= {"discard", "skip"}
 
 
+def test_merged_records_are_settled(spark, scratch):
+    at = lambda h: D(2026, 1, 1, h)
+    stored = to_stored(spark.createDataFrame(
+        [(5, 1, at(8), at(9))],
+        "pk bigint, line_id bigint, behind_start_datetime timestamp_ntz, behind_end_datetime timestamp_ntz",
+    ))
+    records = spark.createDataFrame(
+        [("a", 1, at(7), at(8), "S", 1.0), ("b", 1, at(8), at(10), "S", 2.0), ("c", 1, at(11), at(12), "S", 3.0), ("d", 2, at(1), at(2), "T", 4.0)],
+        "id string, line_no bigint, start_time timestamp_ntz, end_time timestamp_ntz, spec string, std2 double",
+    )
+    lines = spark.createDataFrame([(1,), (2,)], "line_id bigint")
+    acts, merged = merge_records(stored, lines, records)
+    assert {r.id: r.action for r in acts.collect()} == {"a": "discard", "b": "update", "c": "insert", "d": "insert"}
+    merged = write_report(merged, f"{scratch}/report")
+    assert {(r.pk, r.behind_end_datetime.hour, r.behind_zk_standard) for r in merged.collect()} == {(5, 10, 2.0), (6, 12, 3.0), (7, 2, 4.0)}
+    again, unchanged = merge_records(merged, lines, records)
+    assert again.where("action in ('insert', 'update')").isEmpty() and unchanged.exceptAll(merged).isEmpty()
+
+
 def test_compare_reports_lists_missing_extra_and_differing(spark):
     from linecap.plans.incremental import compare_reports
 

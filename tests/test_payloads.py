@@ -6,16 +6,21 @@ The tag ids, line names and bodies below are made up for the tests.
 import json
 from datetime import datetime as D
 
+import pytest
+from pyspark.errors import PythonException
+
 from linecap.plans.payloads import frames_from_payloads
 from linecap.sources.payloads import (
     chunk_plan,
     explode_payloads,
     fetch_chunks,
+    land_chunks,
     quarantined,
     resolve_types,
     typed_readings,
     with_validity,
 )
+from linecap.streaming.landing import read_fetched_readings, start_payload_landing
 
 PAYLOADS = "payload_id bigint, line_name string, chunk_start timestamp_ntz, chunk_end timestamp_ntz, fetched_at timestamp_ntz, body string"
 START, END = D(2026, 1, 1, 0, 0, 0), D(2026, 1, 1, 0, 0, 20)
@@ -148,3 +153,32 @@ def test_chunk_plan_and_fetch_with_retries(spark):
     assert len(landed) == len(chunks) == 6
     assert all(json.loads(r.body)["Result"] for r in landed)
     assert all(r.fetched_at is not None for r in landed)
+
+
+def test_fetched_chunks_land_as_payloads(spark, scratch):
+    tag_map, lines = _dictionary(spark)
+    plan = chunk_plan(lines, tag_map, START, END)
+
+    def source(line, tags, start, end):
+        return json.dumps({"Result": {t: {"2026/01/01 00:00:03": 4.5} for t in tags}})
+
+    def broken_source(line, tags, start, end):
+        raise OSError("made-up lasting failure")
+
+    landed = land_chunks(plan, source, f"{scratch}/payloads")
+    assert landed.select("payload_id").distinct().count() == 2
+    got = {(r.line_id, r.column_name): r.num_value for r in typed_readings(landed, tag_map, lines).collect()}
+    assert got == {(7, "front_norm_name"): None, (7, "front_zk_op"): 4.5, (7, "status"): None, (8, "front_zk_mc"): 4.5}
+    with pytest.raises(PythonException, match="lasting failure"):
+        fetch_chunks(plan, broken_source, attempts=3, pause_seconds=0.0).collect()
+
+
+def test_streamed_chunk_that_comes_back_empty_loses_its_readings(spark, scratch):
+    tag_map, lines = _dictionary(spark)
+    early, late = _body({"T2": {"2026/01/01 00:00:00": 1.0}}), _body({})
+    for i, body in ((1, early), (2, late)):
+        fetched = [(i, "LINE-A", START, END, D(2026, 1, 1, i), body), (i + 10, "LINE-B", START, END, D(2026, 1, 1, i), early)]
+        spark.createDataFrame(fetched, PAYLOADS).write.mode("append").parquet(f"{scratch}/source")
+        start_payload_landing(spark, f"{scratch}/source", f"{scratch}/landed", tag_map, lines).awaitTermination()
+        got = read_fetched_readings(spark, f"{scratch}/landed").collect()
+        assert {(r.line_id, r.fetched_at.hour) for r in got} == ({(7, 1), (8, 1)} if i == 1 else {(8, 2)})
