@@ -6,6 +6,8 @@ their word. A byte is predicted in the longest context known; if it is new
 there, the model pays for an escape and goes on in the next shorter context,
 without the symbols it has already ruled out. As contexts stay within words, a
 word has one code length, and every word is coded once for the whole corpus.
+Above them stands one longer context, the whole word before: words seen after it get
+their share there, and the rest of its probability is the escape to the trie.
 
 Word counts and contexts are gathered over all training texts. Documents are
 read in blocks: a block stores its words once and its documents as word numbers,
@@ -13,7 +15,8 @@ the words are counted and coded across blocks, and what was found returns to the
 blocks. No task holds more than a block, and nothing but the trie is sent to all.
 
 The trie keeps every context seen often enough, with the bar set so that it has at most
-``MAX_SYMBOLS`` entries; bytes beyond it are coded in shorter contexts.
+``MAX_SYMBOLS`` entries; bytes beyond it are coded in shorter contexts. Word pairs are kept
+likewise, up to ``MAX_PAIRS``; a pair counts in blocks that hold it at least twice.
 
 Edge cases: NULL and empty texts consist of their end. Without training texts
 every byte has the same probability. Repeated rows stay and get equal scores. Other
@@ -40,6 +43,10 @@ from linecap.operators.materialize import checkpointed
 ORDER = 6
 #: Bound of the trie's entries (12 bytes each) that are sent to every task.
 MAX_SYMBOLS = 2_000_000
+#: Bound of the word pairs (12 bytes each) sent likewise, and what the escape takes from each count.
+MAX_PAIRS, DISCOUNT = 1_000_000, 1.2
+#: Bits of a word's hash that name it in a pair.
+TERM = (1 << 31) - 1
 #: Text bytes after which a block is closed.
 BLOCK_BYTES = 32_000_000
 START, STOP = b"\n", b" "
@@ -151,6 +158,30 @@ class Trie:
         return np.add.reduceat(score, p.starts) if len(words) else score
 
 
+class Pairs:
+    """Words by the word before them, as counts of (word before, word) keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, n = keys[order], counts[order] - DISCOUNT
+        self.gain = np.log10(n)
+        owner = self.keys >> 32
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        self.owners, self.mass = owner[first], np.add.reduceat(n, first) if len(first) else n
+
+    def code(self, terms: np.ndarray, seen: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each word of a text, whose trie gives ``code``. The
+        end, which closes a text, also stands before its first word."""
+        if not len(self.keys):
+            return code
+        before, total = np.roll(terms, 1), np.maximum(np.roll(seen, 1), 1)
+        entry, paired = _find(self.keys, before << 32 | terms)
+        context, known = _find(self.owners, before)
+        escape = np.where(known, np.log10(np.maximum(total - self.mass[context], DISCOUNT) / total), 0.0)
+        both = np.logaddexp2((code + escape) / np.log10(2), (self.gain[entry] - np.log10(total)) / np.log10(2)) * np.log10(2)
+        return np.where(paired, both, code + escape)
+
+
 def _blocks(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
     """Documents as packed word numbers (``number`` NULL) and the words of each block
     with their numbers and training counts."""
@@ -163,10 +194,19 @@ def _blocks(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
         def words():
             counts = np.bincount(np.concatenate(seen), minlength=len(numbers)) if seen else np.zeros(len(numbers), np.int64)
             found = list(numbers)
+            terms = []
             for i in range(0, len(found), 50_000):
                 part = found[i : i + 50_000]
                 n = len(part)
-                yield out(n, number=np.arange(i, i + n, dtype=np.int32), word=part, hash=[xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in part], seen=counts[i : i + n])
+                hashes = np.array([xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in part], np.int64)
+                terms.append(hashes & TERM)
+                yield out(n, number=np.arange(i, i + n, dtype=np.int32), word=part, hash=hashes, seen=counts[i : i + n])
+            if seen:
+                pairs, n = np.unique(np.concatenate([np.roll(d, 1).astype(np.int64) << 32 | d for d in seen]), return_counts=True)
+                pairs, n, terms = pairs[n > 1], n[n > 1], np.concatenate(terms)
+                pairs = terms[pairs >> 32] << 32 | terms[pairs & TERM]
+                for i in range(0, len(pairs), 50_000):
+                    yield out(len(pairs[i : i + 50_000]), pair=pairs[i : i + 50_000], seen=n[i : i + 50_000])
 
         def out(n: int, **given):
             return pa.RecordBatch.from_arrays([pa.array(given[f.name], f.type) if f.name in given else pa.array(np.full(n, block)) if f.name == "block" else pa.nulls(n, f.type) for f in schema], schema=schema)
@@ -189,8 +229,27 @@ def _blocks(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
                     block, numbers, seen, size = next(ids), {}, [], 0
         yield from words()
 
-    schema = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.binary()), ("hash", pa.int64()), ("seen", pa.int64()), ("key", pa.int64()), ("held_out", pa.bool_()), ("doc", pa.binary()), ("n_tokens", pa.int64())])
-    return docs.select(key, text, learn).mapInArrow(run, "block long, number int, word binary, hash long, seen long, key long, held_out boolean, doc binary, n_tokens long")
+    schema = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.binary()), ("hash", pa.int64()), ("pair", pa.int64()), ("seen", pa.int64()), ("key", pa.int64()), ("held_out", pa.bool_()), ("doc", pa.binary()), ("n_tokens", pa.int64())])
+    return docs.select(key, text, learn).mapInArrow(run, "block long, number int, word binary, hash long, pair long, seen long, key long, held_out boolean, doc binary, n_tokens long")
+
+
+def _bar(counts: DataFrame, n: str, size: Column, most: int) -> int:
+    """The least count ``n`` from which on rows have a total ``size`` of at most ``most``."""
+    grades = counts.groupBy(F.floor(4 * F.log2(n)).alias("grade")).agg(F.sum(size).alias("size"), F.min(n).alias("least"))
+    total, bar = 0, None
+    for grade in sorted(grades.collect(), key=lambda g: -g["grade"]):
+        total += grade["size"]
+        if total > most:
+            return bar or grade["least"] * 2
+        bar = grade["least"]
+    return 1
+
+
+def learned_pairs(blocks: DataFrame, max_pairs: int = MAX_PAIRS) -> Pairs:
+    """The most frequent word pairs of the blocks."""
+    counts = checkpointed(blocks.where(F.col("pair").isNotNull()).groupBy("pair").agg(F.sum("seen").alias("n")))
+    kept = counts.where(F.col("n") >= _bar(counts, "n", F.lit(1), max_pairs)).toArrow()
+    return Pairs(kept["pair"].to_numpy(), kept["n"].to_numpy())
 
 
 def learned_trie(vocabulary: DataFrame, max_symbols: int = MAX_SYMBOLS) -> Trie:
@@ -209,15 +268,7 @@ def learned_trie(vocabulary: DataFrame, max_symbols: int = MAX_SYMBOLS) -> Trie:
 
     entries = vocabulary.where("seen > 0").select("word", "seen").mapInArrow(run, "context long, symbol int, n long").groupBy("context", "symbol").agg(F.sum("n").alias("n"))
     contexts = checkpointed(entries.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("symbols")))
-    size, bar = 0, 1
-    grades = contexts.groupBy(F.floor(4 * F.log2("total")).alias("grade")).agg(F.sum(F.size("symbols")).alias("n"), F.min("total").alias("least"))
-    for grade in sorted(grades.collect(), key=lambda g: -g["grade"]):
-        size += grade["n"]
-        if size > max_symbols:
-            break
-        bar = grade["least"]
-    else:
-        bar = 1
+    bar = _bar(contexts, "total", F.size("symbols"), max_symbols)
     kept = contexts.where(F.col("total") >= bar).select("context", F.explode("symbols").alias("x")).select("context", "x.*").toArrow()
     keys = kept["context"].to_numpy().astype(np.uint64) << np.uint64(8) | kept["symbol"].to_numpy().astype(np.uint64)
     return Trie(keys, kept["n"].to_numpy())
@@ -235,14 +286,15 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     vocabulary = checkpointed(words.groupBy("hash").agg(F.first("word").alias("word"), F.sum("seen").alias("seen")))
     train_tokens, distinct = (x or 0 for x in vocabulary.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first())
     trie = spark.sparkContext.broadcast(learned_trie(vocabulary))
+    pairs = spark.sparkContext.broadcast(learned_pairs(blocks))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column("hash"), b.column("seen"), pa.array(trie.value.code(b.column("word").to_pylist()).astype(np.float32))], ["hash", "seen", "code"])
 
     coded = vocabulary.mapInArrow(code, "hash long, seen long, code float")
-    found = words.select("hash", "block", "number").join(coded, "hash").select("block", "number", "seen", "code")
-    texts = blocks.where(F.col("number").isNull()).select("block", "key", "held_out", "doc", "n_tokens")
+    found = words.select("hash", "block", "number").join(coded, "hash").select("block", "number", "seen", "code", F.col("hash").bitwiseAND(TERM).cast("int").alias("term"))
+    texts = blocks.where(F.col("doc").isNotNull()).select("block", "key", "held_out", "doc", "n_tokens")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -258,13 +310,13 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
                 if block[lo] != at:
                     at, parts, tables = block[lo], [], None
                 if not is_doc[lo]:
-                    parts.append((part.column("seen").to_numpy(), part.column("code").to_numpy()))
+                    parts.append([part.column(c).to_numpy() for c in ("seen", "code", "term")])
                     continue
                 if tables is None:
-                    seen = np.concatenate([p[0] for p in parts])
+                    seen, code, terms = map(np.concatenate, zip(*parts))
                     base = np.log10((seen + 0.5) / (train_tokens + 0.5 * (distinct + 1)))
-                    tables, parts = (seen > 0, base, np.concatenate([p[1] for p in parts]).astype(np.float64)), []
-                sums = [[t[doc].sum() for t in tables] for doc in (np.frombuffer(unpack(d.as_py()), np.int32) for d in part.column("doc"))]
+                    tables, parts = (terms.astype(np.int64), seen, code.astype(np.float64)), []
+                sums = [((seen[doc] > 0).sum(), base[doc].sum(), pairs.value.code(*(t[doc] for t in tables)).sum()) for doc in (np.frombuffer(unpack(d.as_py()), np.int32) for d in part.column("doc"))]
                 known, base_score, own = zip(*sums)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("held_out"), part.column("n_tokens"), pa.array(known, pa.int64()), pa.array(base_score, pa.float64()), pa.array(own, pa.float64())],
