@@ -60,6 +60,14 @@ def test_code_lengths_are_probabilities():
     assert trie.code([b"aba"])[0] > trie.code([b"zzz"])[0]
 
 
+def test_word_pairs_share_out_what_the_trie_gives():
+    """After word 1, seen 10 times, words 2 and 3 followed 6 and 3 times."""
+    pairs = byte_ppm.Pairs(np.array([1 << 32 | 3, 1 << 32 | 2]), np.array([3, 6]))
+    after = lambda w: 10 ** pairs.code(np.array([w, 1]), np.array([5, 10]), np.log10([0.25, 0.25]))[0]
+    assert after(2) > after(3) > after(4)
+    assert abs(sum(map(after, (2, 3, 4, 5))) - 1) < 1e-9
+
+
 def test_language_scores(docs):
     rows = {r["doc_id"]: r for r in byte_ppm.score(docs, F.col("doc_id") != 5).collect()}
     assert len(rows) == len(TEXTS) and rows[5]["held_out"] and rows[5]["n_tokens"] == 20
