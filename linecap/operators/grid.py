@@ -262,19 +262,20 @@ def build_anchors(
     return with_std, bounds
 
 
-def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:
-    """One row per line and grid second from the filled anchors.
-
-    Each anchor covers the seconds up to the next anchor of its slice, the end
-    of the slice or the line's last second, whichever comes first.
-    """
+def anchor_spans(anchors: DataFrame, slice_seconds: int) -> DataFrame:
+    """The anchors that cover seconds, from ``ts`` to before ``_end``: the next anchor
+    of the slice, the end of the slice or the line's last second, whichever comes first."""
     w = Window.partitionBy("line_id", SLICE).orderBy(*ORDER)
     end = F.coalesce(
         F.lead("ts", 1).over(w),
         F.least((F.col(SLICE) + F.lit(1)) * F.lit(slice_seconds), F.col("last_ts") + F.lit(1)),
     )
-    spans = anchors.select("*", end.alias("_end"))
-    spans = spans.where(F.col("_end") > F.col("ts"))
+    return anchors.select("*", end.alias("_end")).where(F.col("_end") > F.col("ts"))
+
+
+def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:
+    """One row per line and grid second from the filled anchors."""
+    spans = anchor_spans(anchors, slice_seconds)
     sec = spans.select(
         "*", F.explode(F.sequence(F.col("ts"), F.col("_end") - F.lit(1))).alias("sec")
     )

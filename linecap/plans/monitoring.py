@@ -65,7 +65,7 @@ def sensor_health(frames: DataFrame) -> DataFrame:
         *[F.min(F.when(is_reading(c), F.col("ingested_at"))).alias(c) for c in TAG_COLUMNS],
         *[F.bool_or(F.isnan(c)).alias(f"nan_{c}") for c in TAG_COLUMNS if c not in SPEC_COLUMNS + BOOL_COLUMNS],
     )
-    nan = lambda c: F.col(f"nan_{c}") if f"nan_{c}" in per_second.columns else F.lit(False)
+    nan = lambda c: F.col(f"nan_{c}") if f"nan_{c}" in per_second.columns else F.lit(False)
     tags = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("came"), nan(c).alias("nan")) for c in TAG_COLUMNS]))
     seconds = per_second.select("line_id", day, "dt", "ts", tags).where(F.col("came").isNotNull() | F.col("nan"))
     told = F.when(F.col("came").isNotNull(), F.col("ts"))
@@ -78,7 +78,7 @@ def sensor_health(frames: DataFrame) -> DataFrame:
         F.max(told).alias("last"),
         F.avg(F.timestamp_diff("MICROSECOND", F.col("dt"), F.col("came")) / 1e6).alias("mean_delay"),
     )
-    value = lambda c: F.when(is_reading(c), F.struct(
+    value = lambda c: F.when(is_reading(c), F.struct(
         (F.col(c) if c in SPEC_COLUMNS else F.lit(None).cast("string")).alias("text"),
         (F.lit(None).cast("double") if c in SPEC_COLUMNS else F.col(c).cast("double")).alias("number"),
     ))
@@ -117,7 +117,7 @@ def late_changes(reports: DataFrame, frames: DataFrame) -> DataFrame:
     )
     following = Window.partitionBy("line_id").orderBy("behind_start_datetime")
     batches = stored.select(*REPORT_KEY, "_r.*", F.lead("behind_start_datetime").over(following).alias("cutoff"))
-    hour = lambda c: F.floor(to_seconds(c) / F.lit(float(HOUR)))
+    hour = lambda c: F.floor(to_seconds(c) / F.lit(float(HOUR)))
     spans = [(f"{st}_start_datetime", f"{st}_end_datetime") for st in STATIONS]
     hours = [F.when(F.col(a) <= F.col(b), F.sequence(hour(a), hour(b))) for a, b in spans]
     none = F.array().cast("array<bigint>")
@@ -127,7 +127,7 @@ def late_changes(reports: DataFrame, frames: DataFrame) -> DataFrame:
         inside = inside | F.coalesce(F.col("dt").between(F.col(a), F.col(b)), F.lit(False))
     rows = frames.withColumn("hour", hour("dt")).join(batches, ["line_id", "hour"]).where(inside)
     in_time = F.col("ingested_at") <= F.col("cutoff")
-    latest = lambda c, also: F.max_by(c, F.when(is_reading(c) & also, F.col("ingested_at")))
+    latest = lambda c, also: F.max_by(c, F.when(is_reading(c) & also, F.col("ingested_at")))
     seconds = rows.groupBy(*REPORT_KEY, "pk", "cutoff", "dt").agg(
         F.max("ingested_at").alias("complete_at"),
         F.struct(*[latest(c, F.lit(True)).alias(c) for c in TAG_COLUMNS]).alias("_now"),

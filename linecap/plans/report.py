@@ -62,7 +62,7 @@ def metric_rows(trimmed: DataFrame) -> DataFrame:
         F.col("zk_mc").alias("x_mc"),
         F.col("zk_std").alias("row_std"),
     )
-    rows = trimmed.select(*BATCH_KEYS, "pos", "control", F.inline(F.array(zl, zk)))
+    rows = trimmed.select(*BATCH_KEYS, "norm_name", "pos", "control", F.inline(F.array(zl, zk)))
     return rows.where((F.col("station") == "front") | (F.col("metric") != "zl"))
 
 
