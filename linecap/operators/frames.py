@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ def clean_tag(name: str) -> Column:
     return nan_to_null(name) if name in DOUBLE_COLUMNS else F.col(name)
 
 
-def merge_tag_aggs(order_col: str = "ingested_at") -> list[Column]:
+def merge_tag_aggs(order_col: str = "ingested_at", tags: Sequence[str] = TAG_COLUMNS) -> list[Column]:
     """Per tag, the non-null, non-NaN value of the latest-ingested row holding one.
 
     ``max_by`` ignores rows whose ordering value is NULL, so rows without a value
     for a tag never win it. Rows tied on the ordering value are copies.
     """
     aggs = []
-    for c in TAG_COLUMNS:
+    for c in tags:
         v = clean_tag(c)
         aggs.append(F.max_by(v, F.when(v.isNotNull(), F.col(order_col))).alias(c))
     return aggs

@@ -15,6 +15,7 @@ anchor at or before it. This needs a single shuffle of the landed rows by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -159,13 +160,15 @@ def build_anchors(
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
     with_batches: bool = True,
+    tags: Sequence[str] = TAG_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
     """Filled, batch-numbered anchors and the per-line bounds.
 
     ``bounds`` (``line_id``, ``first_ts``, ``last_ts`` in epoch seconds) sets
     each line's grid range; by default it runs from the first to the last frame.
     ``with_batches=False`` stops after the fill (batch and standard columns
-    stay NULL), for consumers that only need the filled readings.
+    stay NULL), for consumers that only need the filled readings. Only the
+    columns in ``tags`` are read and filled; the others are NULL.
     """
     S = options.slice_seconds
     if S % limits.bucket_seconds:
@@ -186,7 +189,7 @@ def build_anchors(
     # merged anchors are then hash-partitioned by (line_id, slice) once, and
     # everything below runs inside those partitions.
     merged = anchors.groupBy("line_id", SLICE, *ORDER).agg(
-        *merge_tag_aggs(),
+        *merge_tag_aggs(tags=tags),
         *[F.first(c, ignorenulls=True).alias(c) for c, _ in REC_COLUMNS],
     )
     parts = int(raw_frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -197,10 +200,10 @@ def build_anchors(
         merged,
         ["line_id"],
         ORDER,
-        list(TAG_COLUMNS),
+        list(tags),
         extra=bounds.select("line_id", "last_ts"),
         keep=kept,
-    )
+    ).withColumns({c: _null(t) for c, t in _tag_types().items() if c not in tags})
     # An anchor followed by another at the same second covers no second; only
     # record anchors are kept then, for their match. Frames seen so far are
     # remembered for has_frame.
@@ -307,11 +310,12 @@ def build_grid(
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
     with_batches: bool = True,
+    tags: Sequence[str] = TAG_COLUMNS,
 ) -> Grid:
     """Plan the grid of landed ``sensor_frames`` rows, optionally with the
     (deduplicated) control records whose standards it carries."""
     anchors, bounds = build_anchors(
-        raw_frames, front_records, behind_records, options, limits, bounds, with_batches
+        raw_frames, front_records, behind_records, options, limits, bounds, with_batches, tags
     )
     return Grid(anchors, expand_seconds(anchors, options.slice_seconds), bounds, options.slice_seconds)
 

@@ -23,7 +23,7 @@ from linecap.operators.grid import (
     build_grid,
     midpoint_seconds,
 )
-from linecap.settings import BOOL_COLUMNS, CHANNELS, DEFAULT_GRID, SPEC_COLUMNS, TAG_COLUMNS, GridOptions
+from linecap.settings import BOOL_COLUMNS, CHANNELS, DEFAULT_GRID, RUNNING_TAGS, SPEC_COLUMNS, TAG_COLUMNS, GridOptions
 from linecap.sources import tables
 from linecap.sources.control import dedup_control
 
@@ -39,17 +39,23 @@ def frame_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _grid(
-    spark: SparkSession, base: str, front=False, behind=False, options: GridOptions = DEFAULT_GRID, batches=True
+    spark: SparkSession,
+    base: str,
+    front=False,
+    behind=False,
+    options: GridOptions = DEFAULT_GRID,
+    batches=True,
+    tags=TAG_COLUMNS,
 ):
     fr = dedup_control(tables.control_records(spark, base, "front")) if front else None
     br = tables.control_records(spark, base, "behind") if behind else None
-    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches)
+    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches, tags=tags)
 
 
 def time_grid_densify(spark: SparkSession, base: str) -> DataFrame:
     """Every second from each line's first to last frame, flagging seconds that
     hold at least one landed row."""
-    return _grid(spark, base, batches=False).seconds.select("line_id", "dt", "has_frame")
+    return _grid(spark, base, batches=False, tags=()).seconds.select("line_id", "dt", "has_frame")
 
 
 def forward_fill(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +65,7 @@ def forward_fill(spark: SparkSession, base: str) -> DataFrame:
 
 def batch_identify(spark: SparkSession, base: str) -> DataFrame:
     """Runs of equal normalized spec per station, numbered from 1 per line."""
-    return _grid(spark, base).seconds.select(
+    return _grid(spark, base, tags=SPEC_COLUMNS).seconds.select(
         "line_id",
         "dt",
         F.col("front_spec").alias("front_norm_name"),
@@ -71,7 +77,7 @@ def batch_identify(spark: SparkSession, base: str) -> DataFrame:
 
 def running_state_mask(spark: SparkSession, base: str) -> DataFrame:
     """Batch ids kept only while the station runs (status on, speed above 5)."""
-    return _grid(spark, base).seconds.select(
+    return _grid(spark, base, tags=RUNNING_TAGS).seconds.select(
         "line_id", "dt", F.col("front_run").alias("front_batch"), F.col("behind_run").alias("behind_batch")
     )
 
@@ -82,7 +88,7 @@ def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
-    return trim_edges(station_rows(downsample(_grid(spark, base).seconds)))
+    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS).seconds)))
 
 
 def batch_edge_trim(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +173,7 @@ def fill_seed(spark: SparkSession, base: str, t: datetime | None = None) -> Data
 def front_standard_join(spark: SparkSession, base: str) -> DataFrame:
     """Each deduplicated front record and whether the grid second at its start
     shows the record's normalized spec."""
-    g = _grid(spark, base, front=True)
+    g = _grid(spark, base, front=True, tags=("front_norm_name",))
     m = g.anchors.where(F.col("kind") == FRONT_RECORD).select(F.col("rec_id").alias("id"), "matched")
     recs = dedup_control(tables.control_records(spark, base, "front")).select(
         "id", F.col("line_no").alias("line_id"), F.col("start_time").alias("dt")
@@ -179,14 +185,14 @@ def front_standard_join(spark: SparkSession, base: str) -> DataFrame:
 
 def front_standard_validity(spark: SparkSession, base: str) -> DataFrame:
     """Per grid second, the front standards in force and the record's end."""
-    return _grid(spark, base, front=True).seconds.select(
+    return _grid(spark, base, front=True, tags=("front_norm_name",)).seconds.select(
         "line_id", "dt", "front_zl_standard", "front_zk_standard", "control_end_dt"
     )
 
 
 def behind_midpoint_join(spark: SparkSession, base: str) -> DataFrame:
     """Behind records with a positive width standard matched at their midpoint."""
-    g = _grid(spark, base, behind=True)
+    g = _grid(spark, base, behind=True, tags=("behind_norm_name",))
     m = g.anchors.where(F.col("kind") == BEHIND_RECORD).select(
         F.col("rec_id").alias("id"), "matched", F.when(F.col("matched"), F.col("behind_batch")).alias("behind_batch")
     )
@@ -201,7 +207,7 @@ def behind_midpoint_join(spark: SparkSession, base: str) -> DataFrame:
 
 def behind_standard_spread(spark: SparkSession, base: str) -> DataFrame:
     """Every behind batch with the standard of its earliest matched record."""
-    g = _grid(spark, base, behind=True)
+    g = _grid(spark, base, behind=True, tags=("behind_norm_name",))
     batches = g.anchors.select("line_id", "behind_batch").distinct()
     std = behind_batch_standards(g.anchors).select("line_id", "behind_batch", "behind_zk_standard")
     return batches.join(std, ["line_id", "behind_batch"], "left")

@@ -9,7 +9,7 @@ from linecap.functions import from_seconds, to_seconds
 from linecap.operators.grid import build_grid, line_bounds
 from linecap.operators.scans import SLICE, segmented_positions
 from linecap.plans.incremental import REPORT_KEY
-from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, SPEC_COLUMNS, STATIONS, TAG_COLUMNS, Limits
+from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, RUNNING_TAGS, SPEC_COLUMNS, STATIONS, TAG_COLUMNS, Limits
 from linecap.sources import tables
 
 DAY = 86_400
@@ -42,7 +42,7 @@ def station_times(seconds: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 def line_downtime_summary(spark: SparkSession, base: str) -> DataFrame:
     """Running, stopped and changeover seconds per line, day and station, to explain
     gaps in the report."""
-    return station_times(build_grid(tables.sensor_frames(spark, base)).seconds)
+    return station_times(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS).seconds)
 
 
 def is_reading(column: str) -> Column:

@@ -28,6 +28,7 @@ from linecap.settings import (
     DEFAULT_LIMITS,
     METRICS,
     SIDES,
+    TAG_COLUMNS,
     GridOptions,
     Limits,
     report_columns,
@@ -36,6 +37,8 @@ from linecap.sources import tables
 from linecap.sources.control import dedup_control
 
 BATCH_KEYS = ["line_id", "station", "batch_id"]
+# The set speed is the one tag that no report column depends on.
+REPORT_TAGS = [c for c in TAG_COLUMNS if c != "line_velocity_set"]
 SIDE_STATS = ("mean", "cp", "ca", "cpk", "rate")
 SIDE_COUNTS = ("qualified", "gt_usl", "lt_lsl", "valid")
 
@@ -73,7 +76,7 @@ def station_batches(
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
 ) -> StationBatches:
-    grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits)
+    grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits, tags=REPORT_TAGS)
     kept: list = []
     trimmed = checkpointed(trim_edges(station_rows(downsample(grid.seconds, limits)), limits, keep=kept))
     release(kept)

@@ -15,14 +15,16 @@ from linecap.operators.materialize import checkpointed
 from linecap.operators.scans import SLICE, release
 from linecap.operators.spc import classify, resolve_standards, side_metrics
 from linecap.plans.report import BATCH_KEYS, metric_rows
-from linecap.settings import DEFAULT_LIMITS, METRICS, SIDES, Limits
+from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, METRICS, RUNNING_SPEED, RUNNING_TAGS, SIDES, TAG_COLUMNS, Limits
 from linecap.sources import tables
 from linecap.sources.control import dedup_control
 
+FRONT_TAGS = [c for c in TAG_COLUMNS if c.startswith("front_") or c in (*BOOL_COLUMNS, RUNNING_SPEED["front"])]
+
 
 def _front_grid(spark: SparkSession, base: str) -> Grid:
     records = dedup_control(tables.control_records(spark, base, "front"))
-    return build_grid(tables.sensor_frames(spark, base), records)
+    return build_grid(tables.sensor_frames(spark, base), records, tags=FRONT_TAGS)
 
 
 def deviations(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -108,7 +110,7 @@ def untargeted_batches(grid: Grid, records: DataFrame) -> DataFrame:
 def missing_targets(spark: SparkSession, base: str) -> DataFrame:
     """Front batches produced without a control record for their spec, with the
     standards to propose for the missing record."""
-    return untargeted_batches(build_grid(tables.sensor_frames(spark, base)), tables.control_records(spark, base, "front"))
+    return untargeted_batches(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS), tables.control_records(spark, base, "front"))
 
 
 def capability_by_mode(trimmed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

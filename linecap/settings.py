@@ -51,6 +51,9 @@ CHANNELS = (
 # Speed column that decides whether a station is running.
 RUNNING_SPEED = {"front": "top_extruder_velocity", "behind": "line_velocity_real"}
 
+# Tags that decide which batch a station works on and whether it runs.
+RUNNING_TAGS = (*SPEC_COLUMNS, "status", *RUNNING_SPEED.values())
+
 
 @dataclass(frozen=True)
 class Limits:
