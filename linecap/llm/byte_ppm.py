@@ -16,7 +16,7 @@ blocks. No task holds more than a block, and nothing but the trie is sent to all
 
 The trie keeps every context seen often enough, with the bar set so that it has at most
 ``MAX_SYMBOLS`` entries; bytes beyond it are coded in shorter contexts. Word pairs are kept
-likewise, up to ``MAX_PAIRS``; a pair counts in blocks that hold it at least twice.
+likewise, up to ``MAX_PAIRS``; a pair counts if all texts together hold it at least twice.
 
 Edge cases: NULL and empty texts consist of their end. Without training texts
 every byte has the same probability. Repeated rows stay and get equal scores. Other
@@ -203,7 +203,7 @@ def _blocks(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
                 yield out(n, number=np.arange(i, i + n, dtype=np.int32), word=part, hash=hashes, seen=counts[i : i + n])
             if seen:
                 pairs, n = np.unique(np.concatenate([np.roll(d, 1).astype(np.int64) << 32 | d for d in seen]), return_counts=True)
-                pairs, n, terms = pairs[n > 1], n[n > 1], np.concatenate(terms)
+                terms = np.concatenate(terms)
                 pairs = terms[pairs >> 32] << 32 | terms[pairs & TERM]
                 for i in range(0, len(pairs), 50_000):
                     yield out(len(pairs[i : i + 50_000]), pair=pairs[i : i + 50_000], seen=n[i : i + 50_000])
@@ -247,7 +247,7 @@ def _bar(counts: DataFrame, n: str, size: Column, most: int) -> int:
 
 def learned_pairs(blocks: DataFrame, max_pairs: int = MAX_PAIRS) -> Pairs:
     """The most frequent word pairs of the blocks."""
-    counts = checkpointed(blocks.where(F.col("pair").isNotNull()).groupBy("pair").agg(F.sum("seen").alias("n")))
+    counts = checkpointed(blocks.where(F.col("pair").isNotNull()).groupBy("pair").agg(F.sum("seen").alias("n")).where("n > 1"))
     kept = counts.where(F.col("n") >= _bar(counts, "n", F.lit(1), max_pairs)).toArrow()
     return Pairs(kept["pair"].to_numpy(), kept["n"].to_numpy())
 

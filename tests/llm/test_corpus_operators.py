@@ -74,6 +74,14 @@ def test_language_scores(docs):
     assert rows[5]["n_known"] == 19 and rows[3]["score"] == rows[4]["score"]
 
 
+def test_language_scores_do_not_depend_on_partitions(spark):
+    """Each word pair stands once per text, and each text alone in its partition or all in one."""
+    text = F.concat(F.lit("north wind number"), F.col("id").cast("string"), F.lit(" blows"))
+    split = lambda n: spark.range(0, 12, 1, n).select(F.col("id").alias("doc_id"), text.alias("text"))
+    one, many = ({r["doc_id"]: r["score"] for r in byte_ppm.score(split(n), F.col("doc_id") > 1).collect()} for n in (1, 12))
+    assert one == pytest.approx(many, abs=1e-4)
+
+
 def test_toxicity_learns_marked_terms(spark):
     """Made-up texts: those with invented insults are marked."""
     rows = [(i, f"{PLAIN} word{i % 7} " + ("you blorkhead and grumpfish " if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
