@@ -82,6 +82,22 @@ def test_language_scores_do_not_depend_on_partitions(spark):
     assert one == pytest.approx(many, abs=1e-4)
 
 
+def test_language_scores_keep_all_word_pairs(spark):
+    """1.2 million different words, twice in the same order: each follows from the one before."""
+    word = F.lower(F.conv(F.col("id").cast("string"), 10, 36))
+    text = spark.range(1_200_000).groupBy((F.col("id") / 10_000).cast("long").alias("doc_id")).agg(F.concat_ws(" ", F.sort_array(F.collect_list(word))).alias("text"))
+    row = byte_ppm.score(text.union(text.selectExpr("doc_id + 1000", "text")), F.lit(True)).agg(F.min(F.col("score") / F.col("n_tokens")), F.count("*")).first()
+    assert row[0] > -0.5 and row[1] == 240
+
+
+def test_coding_words_takes_only_their_contexts():
+    words, seen = [b"aba", b"abcabcabc", b"b", b"abcabd", b"zb"], np.array([3, 2, 1, 0, 0])
+    keys, counts = byte_ppm._summed(*byte_ppm.context_counts(words[:3], seen[:3]))
+    needed = np.isin(keys >> np.uint64(8), byte_ppm.needed_contexts(words, seen))
+    assert not needed.all()
+    assert np.allclose(byte_ppm.Trie(keys[needed], counts[needed]).code(words), byte_ppm.Trie(keys, counts).code(words))
+
+
 def test_toxicity_learns_marked_terms(spark):
     """Made-up texts: those with invented insults are marked."""
     rows = [(i, f"{PLAIN} word{i % 7} " + ("you blorkhead and grumpfish " if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
