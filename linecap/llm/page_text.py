@@ -42,20 +42,30 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKS = re.compile(r"[\W_]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Formatting inside a line, which a wrapper passes over.
 INLINE = frozenset("abbr b big cite code em font i ins kbd mark q s small span strong sub sup time tt u var".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("nav footer aside form button select dialog menu header head".split())
-#: Words in class, id and role that mark boilerplate.
-ASIDE_WORDS = frozenset(
+#: Elements that are boilerplate by no name: names of a whole page or article also tell what stands in it.
+WHOLE = frozenset("html body article main".split())
+#: Names in class, id and role that mark boilerplate, without hyphens and the like.
+ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
+    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets "
+    "adbox adcontainer adslot adunit adwrapper articlefooter authorbox bottomnav breadcrumbnav commentform commentlist commentrespond commentsarea "
+    "commentssection contentinfo cookiebanner cookieconsent cookienotice entryfooter footernav footerwidgets globalfooter globalheader globalnav "
+    "leftsidebar mainmenu mainnav mainnavigation masthead navlinks navmenu newslettersignup pagefooter pageheader postcomments postfooter "
+    "postnavigation primarymenu primarynav relatedarticles relatedcontent relatedposts rightsidebar sharebar sharebuttons sidebarleft "
+    "sidebarright sidenav sitefooter siteheader sitenav sitenavigation sociallinks socialshare topbar topmenu topnav widgetarea".split()
+)
+MAIN_NAMES = frozenset(
+    "article articlebody articlecontent articletext blogpost bodycontent content contentbody entry entrybody entrycontent main maincontent "
+    "pagecontent post postbody postcontent posttext sitecontent story storybody storycontent storytext".split()
 )
-MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 #: A start tag of the key ends an open element of its value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = frozenset("article aside body div footer form header main nav section table td th ul ol".split())
@@ -66,11 +76,11 @@ HELD_HOSTS = 1000
 
 
 def _signature(tag: str, attrs: str) -> str:
-    """A tag with those of its class, id and role words that say what it is for."""
+    """A tag with those of its class, id and role names that say what it is for."""
     if not attrs:
         return tag
-    words = {w.lower() for m in _NAMES.finditer(attrs) for w in _WORD.findall(m[m.lastindex])}
-    return ".".join([tag, *sorted(words & (ASIDE_WORDS | MAIN_WORDS))])
+    names = {_MARKS.sub("", n).lower() for m in _NAMES.finditer(attrs) for n in m[m.lastindex].split()}
+    return ".".join([tag, *sorted(names & (ASIDE_NAMES | MAIN_NAMES))])
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -217,30 +227,57 @@ class Wrapper:
 
 
 def _aside(tag: str) -> bool:
-    name, *words = tag.split(".")
-    return name in ASIDE or any(w in ASIDE_WORDS for w in words)
+    name, *names = tag.split(".")
+    return name in ASIDE or name not in WHOLE and any(n in ASIDE_NAMES for n in names)
 
 
-def article_paths(wrapper: Wrapper) -> dict[str, bool]:
-    """Paths into a host's pages where article text begins (True) or ends (False)."""
+def article_paths(wrapper: Wrapper) -> dict[str, bool | None]:
+    """Paths into a host's pages where article text begins (True) or ends (False), and those of
+    elements that look like boilerplate but hold most of the host's running text (None)."""
     running: dict[int, int] = {}
+    whole: dict[int, int] = {}
+    spared: set[int] = set()
+
+    def aside(tag: str, w: Wrapper) -> bool:
+        return _aside(tag) and id(w) not in spared
+
+    def total(w: Wrapper) -> int:
+        """Characters outside links."""
+        whole[id(w)] = w.chars - w.linked + sum(map(total, w.kids.values()))
+        return whole[id(w)]
 
     def weigh(w: Wrapper) -> int:
         """Characters outside boilerplate and links."""
-        running[id(w)] = w.chars - w.linked + sum(weigh(k) for t, k in w.kids.items() if not _aside(t))
+        running[id(w)] = w.chars - w.linked + sum([n for t, k in w.kids.items() for n in [weigh(k)] if not aside(t, k)])
         return running[id(w)]
 
     def marked(w: Wrapper, path: str, wanted) -> list[tuple[int, str, Wrapper]]:
         found = []
         for tag, kid in w.kids.items():
-            if not _aside(tag):
+            if not aside(tag, kid):
                 at = f"{path}/{tag}"
                 found += [(running[id(kid)], at, kid)] if wanted(tag) and running[id(kid)] else marked(kid, at, wanted)
         return found
 
+    kinds = (lambda t: t.split(".")[0] == "article", lambda t: t.split(".")[0] == "main" or "main" in t.split(".")[1:], lambda t: bool(MAIN_NAMES & set(t.split(".")[1:])))
+    paths: dict[str, bool | None] = {}
+    total(wrapper)
     weigh(wrapper)
+    at, node = "", wrapper
+    while node.kids:
+        tag, node = max(node.kids.items(), key=lambda x: whole[id(x[1])])
+        at = f"{at}/{tag}"
+        if whole[id(node)] <= 0.5 * whole[id(wrapper)]:
+            break
+        if _aside(tag):
+            # Long comments beside a marked article stay boilerplate.
+            if any(sum(f[0] for f in marked(wrapper, "", wanted)) > 0.05 * whole[id(wrapper)] for wanted in kinds):
+                break
+            spared.add(id(node))
+            paths[at] = None
+            weigh(wrapper)
     roots: list[tuple[int, str, Wrapper]] = []
-    for wanted in (lambda t: t.split(".")[0] == "article", lambda t: t.split(".")[0] == "main" or "main" in t.split(".")[1:], lambda t: bool(MAIN_WORDS & set(t.split(".")[1:]))):
+    for wanted in kinds:
         found = marked(wrapper, "", wanted)
         if found and sum(f[0] for f in found) > 0.3 * running[id(wrapper)]:
             roots = found
@@ -249,20 +286,19 @@ def article_paths(wrapper: Wrapper) -> dict[str, bool]:
     if not roots:
         at, node = "", wrapper
         while True:
-            best = max(((running[id(k)], t, k) for t, k in node.kids.items() if not _aside(t) and t.split(".")[0] in SCOPE | {"html", "tbody", "tr", "center"}), default=(0, "", node), key=lambda x: x[0])
+            best = max(((running[id(k)], t, k) for t, k in node.kids.items() if not aside(t, k) and t.split(".")[0] in SCOPE | {"html", "tbody", "tr", "center"}), default=(0, "", node), key=lambda x: x[0])
             if best[0] <= 0.6 * running[id(node)]:
                 break
             at, node = f"{at}/{best[1]}", best[2]
         roots = [(0, at, node)]
-    paths: dict[str, bool] = {}
 
     def cut(w: Wrapper, path: str) -> None:
         for tag, kid in w.kids.items():
             at = f"{path}/{tag}"
-            whole = kid.chars + sum(k.chars for k in kid.kids.values())
+            chars = kid.chars + sum(k.chars for k in kid.kids.values())
             links = kid.linked + sum(k.linked for k in kid.kids.values())
             shared = kid.constant and not kid.kids and kid.among >= 5 and not kid.repeated
-            if _aside(tag) or not sure and (links > 0.6 * whole > 0 or shared):
+            if aside(tag, kid) or not sure and (links > 0.6 * chars > 0 or shared):
                 paths[at] = False
             else:
                 cut(kid, at)
@@ -273,7 +309,7 @@ def article_paths(wrapper: Wrapper) -> dict[str, bool]:
     return paths
 
 
-def page_text(page: str, paths: dict[str, bool]) -> str:
+def page_text(page: str, paths: dict[str, bool | None]) -> str:
     """The article's blocks, one per line."""
     inside: list[str] = []
     outside: list[str] = []
@@ -296,7 +332,7 @@ def page_text(page: str, paths: dict[str, bool]) -> str:
             else:
                 at = f"{path}/{what}"
                 mark = paths.get(at)
-                stack.append((at, within or mark is True, dropped or mark is False or _aside(what)))
+                stack.append((at, within or mark is True, dropped or mark is False or at not in paths and _aside(what)))
         elif kind == ">":
             if deep:
                 deep -= 1
@@ -373,7 +409,7 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame
     wrappers = checkpointed(host_wrappers(rows, page)).select("_host", "paths")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[str, bool]] = {}
+        known: dict[str, dict[str, bool | None]] = {}
         for batch in batches:
             texts = []
             for x, paths in zip(batch.column(page), batch.column("paths").to_pylist()):

@@ -128,6 +128,25 @@ def test_page_text():
     assert page_text.page_text("", {}) == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single has-sidebar'><div><p>%s</div>",
+        "<body class=sidebar><article class='post has-comments'><p>%s</article>",
+        "<body><form id=page><nav>Home</nav><div><p>%s</div></form><footer>Imprint</footer>",
+        "<body><form><article><p>%s</article><div class=comments><p>COMMENT</div></form>".replace("COMMENT", "So nice. " * 90),
+    ],
+)
+def test_page_text_inside_marked_wrappers(page):
+    wrapper = page_text.Wrapper()
+    texts = [f"{i} {PLAIN} {i}" for i in range(6)]
+    for text in texts:
+        wrapper.absorb(page % text)
+    paths = page_text.article_paths(wrapper)
+    assert [page_text.page_text(page % text, paths) for text in texts] == texts
+
+
+
 def test_archives_round_trip(spark):
     big = "line\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "http://b.org/x", big), (2, "http://a.org/y", big), (3, None, None), (4, "http://a.org/y", "ü\n")]
