@@ -10,7 +10,7 @@ so pages are read where they lie and only wrappers are shuffled.
 The wrapper then tells which of its slots hold the article: the text of its
 ``article`` or ``main`` element or else of the innermost container with most of
 the host's running text, without the parts marked as boilerplate, lists of links and texts
-that all pages share. Pages are cut along those paths.
+that all pages share, unless these are most of it. Pages are cut along those paths.
 
 Edge cases: NULL, empty or text-free pages give an empty text. Pages cut off in
 the middle are read to their end. A page without the host's article region gives
@@ -27,6 +27,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -165,7 +166,9 @@ class Wrapper:
 
     def text(self, text: str, linked: bool) -> None:
         n = len(text)
-        self.constant = text[:80] if self.chars == 0 and self.constant == "" else self.constant if self.constant == text[:80] else None
+        if self.constant is not None:
+            name = text if n <= 80 else f"{text[:60]}... {xxhash.xxh3_128_hexdigest(text.encode(errors='surrogatepass'))}"
+            self.constant = name if self.chars == 0 and self.constant == "" else self.constant if self.constant == name else None
         self.chars += n
         self.linked += n * linked
 
@@ -292,13 +295,22 @@ def article_paths(wrapper: Wrapper) -> dict[str, bool | None]:
             at, node = f"{at}/{best[1]}", best[2]
         roots = [(0, at, node)]
 
+    def shared(w: Wrapper) -> bool:
+        """Whether the element has the same text on all pages."""
+        return bool(w.constant and not w.kids and w.among >= 5 and not w.repeated)
+
+    def constant_text(w: Wrapper) -> int:
+        return sum(running[id(k)] if shared(k) else constant_text(k) for t, k in w.kids.items() if not aside(t, k))
+
+    # Pages that are mostly the same text are copies of one article.
+    copies = sum(constant_text(node) for *_, node in roots) > 0.5 * sum(running[id(node)] for *_, node in roots)
+
     def cut(w: Wrapper, path: str) -> None:
         for tag, kid in w.kids.items():
             at = f"{path}/{tag}"
             chars = kid.chars + sum(k.chars for k in kid.kids.values())
             links = kid.linked + sum(k.linked for k in kid.kids.values())
-            shared = kid.constant and not kid.kids and kid.among >= 5 and not kid.repeated
-            if aside(tag, kid) or not sure and (links > 0.6 * chars > 0 or shared):
+            if aside(tag, kid) or not sure and (links > 0.6 * chars > 0 or shared(kid) and not copies):
                 paths[at] = False
             else:
                 cut(kid, at)

@@ -147,6 +147,17 @@ def test_page_text_inside_marked_wrappers(page):
 
 
 
+@pytest.mark.parametrize("page", ["<body><pre>%s</pre>", "<body><div><h1>Title</h1><p>%s</div>"])
+@pytest.mark.parametrize("texts", [[f"{PLAIN} {i}" for i in range(6)], [PLAIN] * 6])
+def test_page_text_with_common_openings_and_copies(page, texts):
+    wrapper = page_text.Wrapper()
+    for text in texts:
+        wrapper.absorb(page % text)
+    paths = page_text.article_paths(wrapper)
+    assert all(page_text.page_text(page % text, paths).endswith(text) for text in texts)
+
+
+
 def test_archives_round_trip(spark):
     big = "line\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "http://b.org/x", big), (2, "http://a.org/y", big), (3, None, None), (4, "http://a.org/y", "ü\n")]
