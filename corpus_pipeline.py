@@ -26,9 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the least id."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each near-duplicate group: that with the least id.
+
+    Rows get a key of their own, as ids may be missing or stored twice. It is written, so that it
+    stays the same wherever the rows are read.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = jaccard_join.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("x"))
+    return rows.join(first.select("x._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

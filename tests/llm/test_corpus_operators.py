@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linecap.llm import bpe, byte_ppm, chat, content_chunks, jaccard_join, page_text, quality_rules, source_mixing, toxicity, web_archive
 
 PLAIN = "the quick brown fox jumps over the lazy dog and runs to the old river bank at night"
@@ -49,6 +50,14 @@ def test_components_match_brute_force(docs):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Ids are missing or stored twice."""
+    rows = [(None, PLAIN), (None, " ".join(f"v{i}" for i in range(40))), (7, " ".join(f"w{i}" for i in range(40)))]
+    df = spark.createDataFrame([*rows, rows[2], (3, PLAIN), (5, PLAIN)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, df, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[1], rows[2], (3, PLAIN)], key=str)
+
+
 def test_code_lengths_are_probabilities():
     """Over all bytes that may follow a context, with escapes, probabilities add up to 1."""
     words, counts = [b"aba", b"abc", b"b"], np.array([3, 2, 1])
