@@ -19,6 +19,7 @@ any term. Without marked texts of both kinds every score is 0. Repeated rows get
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,14 @@ def learned_lexicon(marked: DataFrame, text: str = "text", label: str = "toxic")
     return terms
 
 
+class _Blanks(dict):
+    """A translation table that turns all but letters into blanks, filled as characters are met."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = code if unicodedata.category(chr(code)).startswith("L") else ord(" ")
+        return self[code]
+
+
 class Voters:
     """Finds the terms of a lexicon in texts and derives all votes."""
 
@@ -77,7 +86,7 @@ class Voters:
         for i, term in enumerate(terms):
             self.finder.add_word(" " + term, i)
         self.finder.make_automaton()
-        self.blank = {ord(c): " " for c in "\t\n\r\x0b\x0c.,;:!?\"'()[]{}<>|-_*#%&$/0123456789"}
+        self.blank = _Blanks()
 
     def votes(self, text: str | None) -> np.ndarray:
         """One 0 or 1 per term and pattern."""

@@ -116,6 +116,14 @@ def test_toxicity_learns_marked_terms(spark):
     assert toxicity.score(texts, model).where("(score >= 0.5) != (toxic = 1)").count() == 0
 
 
+@pytest.mark.parametrize("mark", [*"¡“„—@+=~…", "\u00a0", "\u2019"])
+def test_toxicity_terms_after_any_mark(mark):
+    """An invented insult counts after every character that is no letter."""
+    votes = toxicity.Voters(["blork", "grump "]).votes
+    assert votes(f"you{mark}Blorkhead{mark}grump{mark}")[:2].tolist() == [1, 1]
+    assert votes("youblorkhead grumpö")[:2].tolist() == [0, 0]
+
+
 def test_fingerprints(docs):
     rows = content_chunks.with_fingerprints(docs.withColumn("b", F.concat(F.lit("new start "), "text")), {"f": "text", "g": "b"}, {"near": ("f", "g")}).orderBy("doc_id").collect()
     assert rows[3]["f"] == rows[4]["f"] and rows[0]["f"] == rows[1]["f"] == ""
