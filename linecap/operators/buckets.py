@@ -2,72 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds
+from linecap.operators.grid import Grid, anchor_spans, second_columns
 from linecap.operators.scans import SLICE, segmented_positions
-from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, TAG_COLUMNS, Limits
+from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, METRICS, SIDES, STATIONS, Limits
 
-FIRST_SECOND_COLUMNS = (
-    *[c for c in TAG_COLUMNS if c not in BOOL_COLUMNS],
-    "front_spec",
-    "behind_spec",
-    "front_batch",
-    "behind_batch",
-    "front_run",
-    "behind_run",
-    "front_zl_standard",
-    "front_zk_standard",
-)
-
-
-def downsample(seconds: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def downsample(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Left-closed, epoch-aligned buckets labelled by their start.
 
     Every value takes the bucket's first grid second (even if NULL); ``control``
-    and ``status`` are true if true in any second. Slices are whole multiples of
-    the bucket, so grouping by ``(line_id, slice, bucket)`` reuses the grid's
-    partitioning and needs no shuffle.
+    and ``status`` are true if true in any second. Buckets come straight from the spans between
+    anchors: a span gives one row for each bucket whose first second it covers, and a
+    flag that is off there is on in the bucket if it comes on before the bucket ends. Slices are whole
+    multiples of the bucket, so all this stays within a slice.
     """
-    b = seconds.withColumn("bucket", F.col("sec") - F.pmod(F.col("sec"), F.lit(limits.bucket_seconds)))
-    present = [c for c in FIRST_SECOND_COLUMNS if c in seconds.columns]
-    agg = b.groupBy("line_id", SLICE, "bucket").agg(
-        F.min_by(F.struct(*present), F.col("sec")).alias("_first"),
-        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in BOOL_COLUMNS],
+    size = limits.bucket_seconds
+    number = lambda c: F.floor(c / F.lit(float(size))).cast("bigint")
+    spans = anchor_spans(grid.anchors, grid.slice_seconds)
+    back = Window.partitionBy("line_id", SLICE).orderBy(F.desc("ts"))
+    later = back.rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "*",
+        # Slices begin at a bucket's start, but for a line's first, which may begin within one.
+        number(F.when(F.lead("ts").over(back).isNull(), F.col("ts")).otherwise(F.col("ts") + (size - 1))).alias("_low"),
+        number(F.col("_end") - 1).alias("_high"),
+        *[F.last(F.when(F.col(c), F.col("ts")), ignorenulls=True).over(later).alias(f"_next_{c}") for c in BOOL_COLUMNS],
     )
-    return agg.select(
-        "line_id", SLICE, "bucket", from_seconds("bucket").alias("bucket_start"), "_first.*", *BOOL_COLUMNS
+    each = spans.where("_low <= _high").select("*", F.explode(F.sequence("_low", "_high")).alias("_number"))
+    each = each.withColumn("bucket", F.col("_number") * size)
+    values = each.select(
+        "line_id",
+        SLICE,
+        "bucket",
+        from_seconds("bucket").alias("bucket_start"),
+        *second_columns(grid.anchors, F.greatest("bucket", "ts")),
+        *[F.coalesce(F.col(f"_next_{c}") < F.col("bucket") + size, F.lit(False)).alias(f"_soon_{c}") for c in BOOL_COLUMNS],
     )
+    flags = {c: F.coalesce(F.col(c), F.lit(False)) | F.col(f"_soon_{c}") for c in BOOL_COLUMNS}
+    return values.withColumns(flags).drop("control_end_dt", *[f"_soon_{c}" for c in BOOL_COLUMNS])
 
 
 def station_rows(buckets: DataFrame) -> DataFrame:
     """Buckets in long form by station, keeping only buckets whose masked batch
-    id is set. ``inline`` keeps the input partitioning."""
-    nd = F.lit(None).cast("double")
-    front = F.struct(
-        F.lit("front").alias("station"),
-        F.col("front_run").alias("batch_id"),
-        F.col("front_spec").alias("norm_name"),
-        F.col("front_zl_op").alias("zl_op"),
-        F.col("front_zl_mc").alias("zl_mc"),
-        F.col("front_zk_op").alias("zk_op"),
-        F.col("front_zk_mc").alias("zk_mc"),
-        F.col("front_zl_standard").alias("zl_std"),
-        F.col("front_zk_standard").alias("zk_std"),
-    )
-    behind = F.struct(
-        F.lit("behind").alias("station"),
-        F.col("behind_run").alias("batch_id"),
-        F.col("behind_spec").alias("norm_name"),
-        nd.alias("zl_op"),
-        nd.alias("zl_mc"),
-        F.col("behind_zk_op").alias("zk_op"),
-        F.col("behind_zk_mc").alias("zk_mc"),
-        nd.alias("zl_std"),
-        nd.alias("zk_std"),
-    )
-    long = buckets.select("line_id", SLICE, "bucket", "bucket_start", "control", F.inline(F.array(front, behind)))
+    id is set. Channels that the frames lack are NULL. ``inline`` keeps the input partitioning."""
+
+    def value(column: str, name: str) -> Column:
+        return (F.col(column) if column in buckets.columns else F.lit(None).cast("double")).alias(name)
+
+    stations = [
+        F.struct(
+            F.lit(st).alias("station"),
+            F.col(f"{st}_run").alias("batch_id"),
+            F.col(f"{st}_spec").alias("norm_name"),
+            *[value(f"{st}_{m}_{side}", f"{m}_{side}") for m in METRICS for side in SIDES],
+            *[value(f"{st}_{m}_standard", f"{m}_std") for m in METRICS],
+        )
+        for st in STATIONS
+    ]
+    long = buckets.select("line_id", SLICE, "bucket", "bucket_start", "control", F.inline(F.array(*stations)))
     return long.where(F.col("batch_id").isNotNull())
 
 

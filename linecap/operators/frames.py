@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linecap.functions import nan_to_null
-from linecap.settings import DOUBLE_COLUMNS, TAG_COLUMNS
+from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS, TAG_COLUMNS
 
 
 def clean_tag(name: str) -> Column:
     """A tag value with NaN readings turned into NULL."""
-    return nan_to_null(name) if name in DOUBLE_COLUMNS else F.col(name)
+    return F.col(name) if name in SPEC_COLUMNS + BOOL_COLUMNS else nan_to_null(name)
 
 
 def merge_tag_aggs(order_col: str = "ingested_at", tags: Sequence[str] = TAG_COLUMNS) -> list[Column]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds, normalize_spec, to_seconds
@@ -30,9 +30,10 @@ from linecap.settings import (
     DEFAULT_GRID,
     DEFAULT_LIMITS,
     SPEC_COLUMNS,
-    TAG_COLUMNS,
+    STATIONS,
     GridOptions,
     Limits,
+    frame_tags,
 )
 
 HEAD, FRAME, FRONT_RECORD, BEHIND_RECORD = 0, 1, 2, 3
@@ -44,20 +45,19 @@ def _null(t: str):
     return F.lit(None).cast(t)
 
 
-def _tag_types() -> dict[str, str]:
-    return {c: ("string" if c in SPEC_COLUMNS else "boolean" if c in BOOL_COLUMNS else "double") for c in TAG_COLUMNS}
+def _tag_type(column: str) -> str:
+    return "string" if column in SPEC_COLUMNS else "boolean" if column in BOOL_COLUMNS else "double"
 
 
 def _anchor_select(df: DataFrame, kind: int, values: dict) -> DataFrame:
-    """Project rows into the common anchor layout."""
-    types = _tag_types()
+    """Project rows into the common anchor layout. Tags are left out where they have no values."""
     cols = [
         F.col("line_id").cast("bigint").alias("line_id"),
         F.col("ts").cast("bigint").alias("ts"),
         F.lit(kind).alias("kind"),
         values.get("rec_id", _null("string")).alias("rec_id"),
     ]
-    cols += [values.get(c, _null(t)).alias(c) for c, t in types.items()]
+    cols += [values[c].alias(c) for c in frame_tags(values) if c in values]
     cols += [values.get(c, _null(t)).alias(c) for c, t in REC_COLUMNS]
     cols.append(values.get("ingested_at", _null("timestamp_ntz")).alias("ingested_at"))
     return df.select(*cols)
@@ -71,7 +71,7 @@ def line_bounds(raw_frames: DataFrame) -> DataFrame:
 
 
 def frame_anchors(raw_frames: DataFrame) -> DataFrame:
-    values = {c: F.col(c) for c in TAG_COLUMNS}
+    values = {c: F.col(c) for c in frame_tags(raw_frames.columns)}
     values["ingested_at"] = F.col("ingested_at")
     return _anchor_select(raw_frames.withColumn("ts", to_seconds("dt")), FRAME, values)
 
@@ -152,6 +152,11 @@ class Grid:
     slice_seconds: int
 
 
+def _batch_columns(station: str, batch_by: Sequence[str]) -> list[str]:
+    """The tags whose values make a station's batch."""
+    return [f"{station}_{c}" if f"{station}_{c}" in frame_tags([f"{station}_{c}"]) else c for c in batch_by]
+
+
 def build_anchors(
     raw_frames: DataFrame,
     front_records: DataFrame | None = None,
@@ -160,7 +165,7 @@ def build_anchors(
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
     with_batches: bool = True,
-    tags: Sequence[str] = TAG_COLUMNS,
+    tags: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Filled, batch-numbered anchors and the per-line bounds.
 
@@ -168,9 +173,13 @@ def build_anchors(
     each line's grid range; by default it runs from the first to the last frame.
     ``with_batches=False`` stops after the fill (batch and standard columns
     stay NULL), for consumers that only need the filled readings. Only the
-    columns in ``tags`` are read and filled; the others are NULL.
+    columns in ``tags`` (by default all that the frames have) and those that make a batch
+    are read and filled; the others are NULL.
     """
     S = options.slice_seconds
+    known = frame_tags(raw_frames.columns)
+    keys = {st: _batch_columns(st, options.batch_by) for st in STATIONS} if with_batches else {}
+    tags = [c for c in known if tags is None or c in tags or c in sum(keys.values(), [])]
     if S % limits.bucket_seconds:
         raise ValueError("slice_seconds must be a multiple of the bucket length")
     if bounds is None:
@@ -182,7 +191,7 @@ def build_anchors(
         parts.append(behind_record_anchors(behind_records, bounds))
     anchors = parts[0]
     for p in parts[1:]:
-        anchors = anchors.unionByName(p)
+        anchors = anchors.unionByName(p, allowMissingColumns=True)
     anchors = anchors.withColumn(SLICE, slice_of(F.col("ts"), S))
 
     # Copies of a frame are merged map-side before the first shuffle; the
@@ -200,10 +209,10 @@ def build_anchors(
         merged,
         ["line_id"],
         ORDER,
-        list(tags),
+        tags,
         extra=bounds.select("line_id", "last_ts"),
         keep=kept,
-    ).withColumns({c: _null(t) for c, t in _tag_types().items() if c not in tags})
+    ).withColumns({c: _null(_tag_type(c)) for c in known if c not in tags})
     # An anchor followed by another at the same second covers no second; only
     # record anchors are kept then, for their match. Frames seen so far are
     # remembered for has_frame.
@@ -231,9 +240,11 @@ def build_anchors(
         out = checkpointed(plain)
         release(kept)
         return out, bounds
-    runs = segmented_runs(
-        filled, ["line_id"], ORDER, {"front_batch": "front_spec", "behind_batch": "behind_spec"}, keep=kept
-    )
+    for st, columns in keys.items():
+        parts = [f"{st}_spec" if c == f"{st}_norm_name" else c for c in columns]
+        filled = filled.withColumn(f"{st}_key", F.struct(*parts) if len(parts) > 1 else F.col(parts[0]))
+    runs = segmented_runs(filled, ["line_id"], ORDER, {f"{st}_batch": f"{st}_key" for st in STATIONS}, keep=kept)
+    runs = runs.drop(*[f"{st}_key" for st in STATIONS])
 
     runs = runs.withColumn(
         "front_run",
@@ -276,28 +287,29 @@ def anchor_spans(anchors: DataFrame, slice_seconds: int) -> DataFrame:
     return anchors.select("*", end.alias("_end")).where(F.col("_end") > F.col("ts"))
 
 
+def second_columns(anchors: DataFrame, sec: Column) -> list[Column]:
+    """What the grid holds at a second that an anchor covers: its tags, specs and batches,
+    and the front standards unless they belong to another batch or have ended."""
+    valid = (F.col("front_std.batch") == F.col("front_batch")) & (sec <= F.col("front_std.end_ts"))
+    return [
+        *[F.col(c) for c in frame_tags(anchors.columns)],
+        *[F.col(f"{st}_{c}") for c in ("spec", "batch", "run") for st in STATIONS],
+        F.when(valid, F.col("front_std.zl")).alias("front_zl_standard"),
+        F.when(valid, F.col("front_std.zk")).alias("front_zk_standard"),
+        F.when(valid, from_seconds(F.col("front_std.end_ts"))).alias("control_end_dt"),
+    ]
+
+
 def expand_seconds(anchors: DataFrame, slice_seconds: int) -> DataFrame:
     """One row per line and grid second from the filled anchors."""
     spans = anchor_spans(anchors, slice_seconds)
-    sec = spans.select(
-        "*", F.explode(F.sequence(F.col("ts"), F.col("_end") - F.lit(1))).alias("sec")
-    )
-    fstd_ok = (F.col("front_std.batch") == F.col("front_batch")) & (F.col("sec") <= F.col("front_std.end_ts"))
-    return sec.select(
+    each = spans.select("*", F.explode(F.sequence(F.col("ts"), F.col("_end") - F.lit(1))).alias("sec"))
+    return each.select(
         "line_id",
         SLICE,
         "sec",
         from_seconds("sec").alias("dt"),
-        *TAG_COLUMNS,
-        "front_spec",
-        "behind_spec",
-        "front_batch",
-        "behind_batch",
-        "front_run",
-        "behind_run",
-        F.when(fstd_ok, F.col("front_std.zl")).alias("front_zl_standard"),
-        F.when(fstd_ok, F.col("front_std.zk")).alias("front_zk_standard"),
-        F.when(fstd_ok, from_seconds(F.col("front_std.end_ts"))).alias("control_end_dt"),
+        *second_columns(anchors, F.col("sec")),
         (F.col("sec") == F.coalesce(F.col("_last_frame"), F.lit(-1))).alias("has_frame"),
     )
 
@@ -310,7 +322,7 @@ def build_grid(
     limits: Limits = DEFAULT_LIMITS,
     bounds: DataFrame | None = None,
     with_batches: bool = True,
-    tags: Sequence[str] = TAG_COLUMNS,
+    tags: Sequence[str] | None = None,
 ) -> Grid:
     """Plan the grid of landed ``sensor_frames`` rows, optionally with the
     (deduplicated) control records whose standards it carries."""
@@ -321,14 +333,14 @@ def build_grid(
 
 
 def behind_batch_standards(anchors: DataFrame) -> DataFrame:
-    """Per behind batch, the width standard of its earliest midpoint-matched
-    record (ties: greatest id). Only matched records are read, so the window is
+    """Per behind batch, the standards of its earliest midpoint-matched
+    record (ties: greatest id); a weight standard of 0 is none. Only matched records are read, so the window is
     over a small table."""
     m = anchors.where((F.col("kind") == BEHIND_RECORD) & F.col("matched"))
     w = Window.partitionBy("line_id", "behind_batch").orderBy(F.col("ts"), F.col("rec_id").desc())
     return (
         m.withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .select("line_id", "behind_batch", F.col("rec_std1").alias("behind_zl_standard"),
+        .select("line_id", "behind_batch", F.when(F.col("rec_std1") > 0, F.col("rec_std1")).alias("behind_zl_standard"),
                 F.col("rec_std2").alias("behind_zk_standard"))
     )

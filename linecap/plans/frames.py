@@ -84,11 +84,11 @@ def running_state_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
     """10 s buckets of the filled grid taking each bucket's first second."""
-    return downsample(_grid(spark, base, batches=False).seconds).select("line_id", "bucket_start", *TAG_COLUMNS)
+    return downsample(_grid(spark, base, batches=False)).select("line_id", "bucket_start", *TAG_COLUMNS)
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
-    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS).seconds)))
+    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS))))
 
 
 def batch_edge_trim(spark: SparkSession, base: str) -> DataFrame:

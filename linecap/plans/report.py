@@ -11,6 +11,7 @@ the latest front batch of the same spec.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +25,22 @@ from linecap.operators.materialize import checkpointed
 from linecap.operators.scans import release
 from linecap.operators.spc import batch_metrics, count_and_control
 from linecap.settings import (
+    CHANNELS,
     DEFAULT_GRID,
     DEFAULT_LIMITS,
     METRICS,
     SIDES,
-    TAG_COLUMNS,
     GridOptions,
     Limits,
+    frame_tags,
     report_columns,
 )
 from linecap.sources import tables
 from linecap.sources.control import dedup_control
 
 BATCH_KEYS = ["line_id", "station", "batch_id"]
-# The set speed is the one tag that no report column depends on.
-REPORT_TAGS = [c for c in TAG_COLUMNS if c != "line_velocity_set"]
+# The one tag that no report column depends on.
+UNUSED_TAGS = ("line_velocity_set",)
 SIDE_STATS = ("mean", "cp", "ca", "cpk", "rate")
 SIDE_COUNTS = ("qualified", "gt_usl", "lt_lsl", "valid")
 
@@ -51,22 +53,15 @@ class StationBatches:
     wide: DataFrame  # one row per surviving station batch with every metric column
 
 
-def metric_rows(trimmed: DataFrame) -> DataFrame:
-    """Trimmed buckets long by metric; the behind station has no weight channel."""
-    zl = F.struct(
-        F.lit("zl").alias("metric"),
-        F.col("zl_op").alias("x_op"),
-        F.col("zl_mc").alias("x_mc"),
-        F.col("zl_std").alias("row_std"),
-    )
-    zk = F.struct(
-        F.lit("zk").alias("metric"),
-        F.col("zk_op").alias("x_op"),
-        F.col("zk_mc").alias("x_mc"),
-        F.col("zk_std").alias("row_std"),
-    )
-    rows = trimmed.select(*BATCH_KEYS, "norm_name", "pos", "control", F.inline(F.array(zl, zk)))
-    return rows.where((F.col("station") == "front") | (F.col("metric") != "zl"))
+def metric_rows(trimmed: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Trimmed buckets long by metric, for each metric that a station measures."""
+    metrics = [
+        F.struct(F.lit(m).alias("metric"), *[F.col(f"{m}_{side}").alias(f"x_{side}") for side in SIDES], F.col(f"{m}_std").alias("row_std"))
+        for m in METRICS
+    ]
+    rows = trimmed.select(*BATCH_KEYS, "norm_name", "pos", "control", F.inline(F.array(*metrics)))
+    measured = sorted({tuple(c.split("_")[:2]) for c in channels})
+    return rows.where(F.concat_ws("_", "station", "metric").isin(["_".join(m) for m in measured]))
 
 
 def station_batches(
@@ -76,18 +71,19 @@ def station_batches(
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
 ) -> StationBatches:
-    grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits, tags=REPORT_TAGS)
+    """Batches of both stations. Every channel among the frames' columns is measured."""
+    tags = [c for c in frame_tags(raw_frames.columns) if c not in UNUSED_TAGS]
+    grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits, tags=tags)
     kept: list = []
-    trimmed = checkpointed(trim_edges(station_rows(downsample(grid.seconds, limits)), limits, keep=kept))
+    trimmed = checkpointed(trim_edges(station_rows(downsample(grid, limits)), limits, keep=kept))
     release(kept)
     behind_std = behind_batch_standards(grid.anchors).select(
         "line_id",
         F.lit("behind").alias("station"),
         F.col("behind_batch").alias("batch_id"),
-        F.lit("zk").alias("metric"),
-        F.col("behind_zk_standard").alias("batch_std"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"behind_{m}_standard").alias("batch_std")) for m in METRICS])),
     )
-    rows = metric_rows(trimmed)
+    rows = metric_rows(trimmed, [c for c in tags if c.split("_")[-1] in SIDES])
     sides, metrics = batch_metrics(rows, BATCH_KEYS, limits, behind_std)
     wide = batch_table(batch_summary(trimmed), sides, metrics, count_and_control(rows, BATCH_KEYS))
     return StationBatches(trimmed, checkpointed(wide))

@@ -15,16 +15,16 @@ from linecap.operators.materialize import checkpointed
 from linecap.operators.scans import SLICE, release
 from linecap.operators.spc import classify, resolve_standards, side_metrics
 from linecap.plans.report import BATCH_KEYS, metric_rows
-from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, METRICS, RUNNING_SPEED, RUNNING_TAGS, SIDES, TAG_COLUMNS, Limits
+from linecap.settings import BOOL_COLUMNS, DEFAULT_GRID, DEFAULT_LIMITS, METRICS, RUNNING_SPEED, RUNNING_TAGS, SIDES, TAG_COLUMNS, GridOptions, Limits
 from linecap.sources import tables
 from linecap.sources.control import dedup_control
 
 FRONT_TAGS = [c for c in TAG_COLUMNS if c.startswith("front_") or c in (*BOOL_COLUMNS, RUNNING_SPEED["front"])]
 
 
-def _front_grid(spark: SparkSession, base: str) -> Grid:
+def _front_grid(spark: SparkSession, base: str, options: GridOptions = DEFAULT_GRID) -> Grid:
     records = dedup_control(tables.control_records(spark, base, "front"))
-    return build_grid(tables.sensor_frames(spark, base), records, tags=FRONT_TAGS)
+    return build_grid(tables.sensor_frames(spark, base), records, options=options, tags=FRONT_TAGS)
 
 
 def deviations(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -116,10 +116,9 @@ def missing_targets(spark: SparkSession, base: str) -> DataFrame:
 def capability_by_mode(trimmed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Front capability per line, spec and control mode from trimmed station buckets.
 
-    The mode joins the batch key: each batch is measured apart for its buckets under
-    automatic and under manual control, against limits of its own. Cpk and the
-    distance from the target are averages over these parts and their sides; the pass
-    rate pools their readings.
+    The buckets are those of batches that end where the mode changes, each measured against
+    limits of its own. Cpk and the distance from the target are averages over these
+    batches and their sides; the pass rate pools their readings.
     """
     keys = [*BATCH_KEYS, "norm_name", "control"]
     rows = metric_rows(trimmed.where(F.col("station") == "front"))
@@ -140,8 +139,12 @@ def capability_by_mode(trimmed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
 
 
 def control_mode_capability(spark: SparkSession, base: str) -> DataFrame:
-    """Front weight and width capability under automatic and manual control."""
+    """Front weight and width capability under automatic and manual control.
+
+    The mode joins the batch key, so the changeover after a switch is trimmed like that
+    after a change of product."""
     kept: list = []
-    trimmed = checkpointed(trim_edges(station_rows(downsample(_front_grid(spark, base).seconds)), keep=kept))
+    grid = _front_grid(spark, base, GridOptions(batch_by=("norm_name", "control")))
+    trimmed = checkpointed(trim_edges(station_rows(downsample(grid)), keep=kept))
     release(kept)
     return capability_by_mode(trimmed)

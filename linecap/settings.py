@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 # The 13 sensor columns of a frame, in storage order.
@@ -48,6 +49,15 @@ CHANNELS = (
     "behind_zk_mc",
 )
 
+
+
+def frame_tags(columns: Iterable[str]) -> list[str]:
+    """The tags of a frame with the given columns: the usual ones, and any further
+    measuring channel ({station}_{metric}_{side}) that it has."""
+    channels = [f"{st}_{m}_{side}" for st in STATIONS for m in METRICS for side in SIDES]
+    return [*TAG_COLUMNS, *[c for c in channels if c in set(columns) and c not in TAG_COLUMNS]]
+
+
 # Speed column that decides whether a station is running.
 RUNNING_SPEED = {"front": "top_extruder_velocity", "behind": "line_velocity_real"}
 
@@ -79,11 +89,16 @@ DEFAULT_LIMITS = Limits()
 
 @dataclass(frozen=True)
 class GridOptions:
-    """Partitioning of ordered scans: each line's history is cut into slices of
-    ``slice_seconds`` (a multiple of the bucket length), scanned in parallel and
-    stitched together through a small per-slice carry table."""
+    """Partitioning of ordered scans, and what makes a batch.
+
+    Each line's history is cut into slices of ``slice_seconds`` (a multiple of the
+    bucket length), scanned in parallel and stitched together through a small
+    per-slice carry table. A batch is a run of seconds with equal values of all
+    ``batch_by`` columns (NULL equal to NULL): a station's own column if it has one of
+    that name, else one that both stations share, such as ``control``."""
 
     slice_seconds: int = 3600
+    batch_by: tuple[str, ...] = ("norm_name",)
 
 
 DEFAULT_GRID = GridOptions()

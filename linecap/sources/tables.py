@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS, TAG_COLUMNS
+from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS, TAG_COLUMNS, frame_tags
 
 SENSOR_FRAME_COLUMNS = ("line_id", "dt", *TAG_COLUMNS, "ingested_at")
 
@@ -34,8 +34,9 @@ def frame_type(column: str) -> str:
 
 def sensor_frames(spark: SparkSession, base: str) -> DataFrame:
     """Landed sensor rows in their declared types: a column without any value may
-    have been stored in another one."""
-    return read_table(spark, base, "sensor_frames").select(*[F.col(c).cast(frame_type(c)).alias(c) for c in SENSOR_FRAME_COLUMNS])
+    have been stored in another one. Measuring channels beyond the usual ones are read if there are any."""
+    rows = read_table(spark, base, "sensor_frames")
+    return rows.select(*[F.col(c).cast(frame_type(c)).alias(c) for c in ("line_id", "dt", *frame_tags(rows.columns), "ingested_at")])
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
