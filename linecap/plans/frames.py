@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linecap.functions import from_seconds, normalize_spec
 from linecap.operators.buckets import batch_summary as summarize_batches
 from linecap.operators.buckets import downsample, station_rows, trim_edges
+from linecap.operators.fill_state import fill_state, long_form, store_state
 from linecap.operators.frames import dedup_frames
 from linecap.operators.sizing import join_small
 from linecap.operators.grid import (
@@ -23,6 +24,7 @@ from linecap.operators.grid import (
     build_grid,
     midpoint_seconds,
 )
+from linecap.session import run_folder
 from linecap.settings import BOOL_COLUMNS, CHANNELS, DEFAULT_GRID, RUNNING_TAGS, SPEC_COLUMNS, TAG_COLUMNS, GridOptions
 from linecap.sources import tables
 from linecap.sources.control import dedup_control
@@ -170,6 +172,13 @@ def fill_seed(spark: SparkSession, base: str, t: datetime | None = None) -> Data
     return fill_seed_at(join_small(frames, starts, ["line_id"]), F.col("_t"))
 
 
+def fill_state_daily(spark: SparkSession, base: str) -> DataFrame:
+    """The last known reading of every tag per line and day, as stored for refreshes
+    to resume from."""
+    state = store_state(fill_state(tables.sensor_frames(spark, base)), run_folder(spark, "fill-state"))
+    return long_form(state)
+
+
 def front_standard_join(spark: SparkSession, base: str) -> DataFrame:
     """Each deduplicated front record and whether the grid second at its start
     shows the record's normalized spec."""
@@ -222,6 +231,7 @@ __all__ = [
     "channel_expand",
     "downsample_tumbling",
     "fill_seed",
+    "fill_state_daily",
     "forward_fill",
     "frame_dedup",
     "front_standard_join",

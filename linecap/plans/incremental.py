@@ -15,16 +15,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecap.operators.fill_state import fill_state, seeds_at
 from linecap.operators.materialize import checkpointed
 from linecap.operators.sizing import join_small
 from linecap.plans.report import quality_report
 from linecap.session import run_folder
 from linecap.settings import (
-    BOOL_COLUMNS,
     DEFAULT_GRID,
     DEFAULT_LIMITS,
-    SPEC_COLUMNS,
-    TAG_COLUMNS,
     GridOptions,
     Limits,
     report_columns,
@@ -244,24 +242,6 @@ def apply_actions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return kept.unionByName(to_stored(upd)).unionByName(to_stored(ins))
 
 
-def seed_rows(frames: DataFrame, starts: DataFrame) -> DataFrame:
-    """One frame row per line at its slice start (``_from``) with the last value that
-    each tag reported before it, landed before anything else.
-
-    Tags that are sent on change alone so keep their value when a refresh reads the
-    history from the slice start on. The older rows are reduced to one per line
-    where they are read.
-    """
-    older = join_small(frames, starts.where(F.col("_from").isNotNull()), ["line_id"]).where(F.col("dt") < F.col("_from"))
-
-    def last(c: str):
-        given = F.col(c).isNotNull() if c in SPEC_COLUMNS + BOOL_COLUMNS else F.col(c).isNotNull() & ~F.isnan(c)
-        return F.max_by(c, F.when(given, F.struct("dt", "ingested_at"))).alias(c)
-
-    rows = older.groupBy("line_id", F.col("_from").alias("dt")).agg(*[last(c) for c in TAG_COLUMNS])
-    return rows.withColumn("ingested_at", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).select(*frames.columns)
-
-
 def refresh(
     stored: DataFrame,
     lines: DataFrame,
@@ -272,22 +252,27 @@ def refresh(
     end: datetime | None = None,
     options: GridOptions = DEFAULT_GRID,
     limits: Limits = DEFAULT_LIMITS,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """One refresh of the stored report: resume, recompute from the lookback
-    on, decide and apply. Returns the merged report (not yet written)."""
-    points = resume_points(stored, lines)
-    starts = points.select(
-        "line_id",
-        F.timestamp_add("SECOND", F.lit(-limits.reading_lookback_seconds), F.col("resume_start")).alias("_from"),
-    )
+    on, decide and apply. Returns the merged report (not yet written).
+
+    Readings are taken from the start of the day in which a line's lookback begins. What its tags
+    showed before comes from the fill ``state``; without one, the older days are read for it.
+    """
+    points = checkpointed(resume_points(stored, lines))
+    lookback = F.timestamp_add("SECOND", F.lit(-limits.reading_lookback_seconds), F.col("resume_start"))
+    starts = points.select("line_id", F.to_date(lookback).cast("timestamp_ntz").alias("_from"))
     # Literal bounds reach the Parquet scan, so row groups and day partitions
     # outside them are skipped: lines with a stored batch are read from the
     # earliest lookback start on; the few lines without one (a short literal
     # list) are read whole. The exact per-line bound is applied after the join.
-    lower = starts.agg(F.min("_from")).first()[0]
+    lower, upper = starts.agg(F.min("_from"), F.max("_from")).first()
     fresh_lines = [r[0] for r in starts.where(F.col("_from").isNull()).select("line_id").collect()]
-    seeds = seed_rows(frames, starts) if lower is not None else frames.limit(0)
+    seeds = None
     if lower is not None:
+        older = fill_state(frames.where(F.col("dt") < F.lit(upper).cast("timestamp_ntz"))) if state is None else state
+        seeds = seeds_at(older, starts)
         bounded = F.col("dt") >= F.lit(lower).cast("timestamp_ntz")
         if fresh_lines:
             bounded = bounded | F.col("line_id").isin(fresh_lines)
@@ -295,7 +280,9 @@ def refresh(
     f = join_small(frames, starts, ["line_id"], "left").where(F.col("_from").isNull() | (F.col("dt") >= F.col("_from")))
     if end is not None:
         f = f.where(F.col("dt") <= F.lit(end).cast("timestamp_ntz"))
-    f = f.drop("_from").select(*frames.columns).unionByName(seeds)
+    f = f.drop("_from").select(*frames.columns)
+    if seeds is not None:
+        f = f.unionByName(seeds, allowMissingColumns=True)
     ctl_from = starts.select(
         F.col("line_id").alias("line_no"),
         F.timestamp_add("SECOND", F.lit(-limits.control_lookback_seconds), F.col("_from")).alias("_cfrom"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds, to_seconds
+from linecap.operators.fill_state import is_reading
 from linecap.operators.grid import build_grid, line_bounds
 from linecap.operators.scans import SLICE, segmented_positions
 from linecap.plans.incremental import REPORT_KEY
@@ -45,12 +46,6 @@ def line_downtime_summary(spark: SparkSession, base: str) -> DataFrame:
     return station_times(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS).seconds)
 
 
-def is_reading(column: str) -> Column:
-    """Whether a tag column holds a value; NaN is none, an empty text is one."""
-    given = F.col(column).isNotNull()
-    return given if column in SPEC_COLUMNS + BOOL_COLUMNS else given & ~F.isnan(column)
-
-
 def sensor_health(frames: DataFrame) -> DataFrame:
     """Per line, day and tag: seconds with a reading and with NaN alone, the longest
     silence in seconds, the number of different readings and the mean delay until

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecap.operators.fill_state import day_states, fill_state, merged_states
 from linecap.plans.incremental import refresh, to_stored
 from linecap.session import run_folder
 from linecap.settings import TAG_COLUMNS
@@ -56,29 +57,34 @@ def latest_version(spark: SparkSession, folder: str, upto: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/reports/version={v}")
 
 
-def streaming_refresh(spark: SparkSession, base: str) -> DataFrame:
+def streaming_refresh(spark: SparkSession, base: str, folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the report current while payloads arrive.
 
     Each micro-batch lands its payloads, adds their readings to the sensor
     history and refreshes the report from each line's resume point; version
     ``n + 1`` of the report is written by batch ``n`` from version ``n`` or the
-    last one before it, so a replayed batch rewrites the same version.
+    last one before it, so a replayed batch rewrites the same version. A run with the ``folder``
+    of an earlier one resumes it: the stored report and the fill state of the sensor history
+    are taken over once, when the folder is new.
     """
-    folder = run_folder(spark, "streaming-refresh")
+    folder = folder or run_folder(spark, "streaming-refresh")
     lines, tag_map = tables.lines(spark, base), tables.tag_map(spark, base)
-    to_stored(tables.batch_reports(spark, base)).write.mode("overwrite").parquet(f"{folder}/reports/version=0")
     sensors = tables.sensor_frames(spark, base)
+    to_stored(tables.batch_reports(spark, base)).write.mode("ignore").parquet(f"{folder}/reports/version=0")
+    fill_state(sensors).write.mode("ignore").parquet(f"{folder}/fill_state")
     front = tables.control_records(spark, base, "front")
     behind = tables.control_records(spark, base, "behind")
 
     def on_batch(batch_id: int) -> None:
         stored = latest_version(spark, folder, batch_id).drop("version")
-        landed = frames_of_readings(read_fetched_readings(spark, folder)).select(*sensors.columns)
-        merged = refresh(stored, lines, tag_map, sensors.unionByName(landed), front, behind)
+        landed = frames_of_readings(read_fetched_readings(spark, folder)).select("line_id", "dt", *TAG_COLUMNS, "ingested_at")
+        state = merged_states(spark.read.parquet(f"{folder}/fill_state"), day_states(landed))
+        history = sensors.unionByName(landed, allowMissingColumns=True)
+        merged = refresh(stored, lines, tag_map, history, front, behind, state=state)
         merged.write.mode("overwrite").parquet(f"{folder}/reports/version={batch_id + 1}")
 
     start_payload_landing(
-        spark, base, folder, tag_map, lines, on_batch=on_batch, file_glob="tag_payloads.parquet*"
+        spark, base, folder, tag_map, lines, max_files_per_trigger, on_batch=on_batch, file_glob="tag_payloads.parquet*"
     ).awaitTermination()
     last = spark.read.parquet(f"{folder}/reports").agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{folder}/reports/version={last}")

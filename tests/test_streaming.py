@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from linecap.operators.frames import dedup_frames
 from linecap.sources import tables
+from linecap.plans.incremental import compare_reports
 from linecap.streaming.landing import read_frames, start_sensor_landing
+from linecap.streaming.refresh import streaming_refresh
 
 
 def test_sensor_landing_restart_and_late_rows(spark, small, scratch):
@@ -25,3 +27,19 @@ def test_sensor_landing_restart_and_late_rows(spark, small, scratch):
     assert first <= got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy("line_id", "dt").count().where("count > 1").count() == 0
+
+
+def test_refresh_resumes_after_a_stop_between_two_batches(spark, small, scratch):
+    for name in ("lines", "tag_map", "batch_reports", "sensor_frames", "control_front", "control_behind"):
+        tables.read_table(spark, small, name).write.parquet(f"{scratch}/{name}.parquet")
+    payloads = tables.tag_payloads(spark, small).withColumn("_half", F.ntile(2).over(Window.orderBy("fetched_at", "payload_id")))
+    land = lambda half: payloads.where(F.col("_half") == half).drop("_half").coalesce(1).write.mode("append").parquet(f"{scratch}/tag_payloads.parquet")
+    land(1)
+    half = streaming_refresh(spark, scratch, f"{scratch}/stopped").count()
+    land(2)
+    resumed = streaming_refresh(spark, scratch, f"{scratch}/stopped")
+    at_once = streaming_refresh(spark, scratch, f"{scratch}/unbroken", max_files_per_trigger=1)
+    assert resumed.count() >= half
+    assert compare_reports(resumed, at_once).collect() == []
+    again = streaming_refresh(spark, scratch, f"{scratch}/stopped")
+    assert again.exceptAll(resumed).count() == 0 and again.count() == resumed.count()
