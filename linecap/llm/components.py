@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecap.operators.materialize import checkpointed
+from linecap.operators.materialize import Stages
 
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
@@ -22,10 +22,12 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``a`` and the least node ``b`` that it reaches over ``links`` (``a``, ``b``), for all
     nodes but the least ones. Both directions of a link count."""
-    edges = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stages = Stages(links.sparkSession)
+    edges = stages.write(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        edges = checkpointed(_stars(_stars(edges, large=True), large=False))
+        before, edges = edges, stages.write(_stars(_stars(edges, large=True), large=False))
+        stages.drop(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges

@@ -10,10 +10,12 @@ share correspondingly more of it before they are compared.
 Documents that meet in an n-gram are not paired with each other but with the
 first few of them, and at first only with the one they share most with. Found links join documents into components, pairs inside a
 component need no comparison, and n-grams that join several components are taken up
-again with eight times as many first documents until all their pairs are settled. A group of
-thousands of near copies so costs a few comparisons for each, and no link is lost.
+again with more first documents, at last with all. There, documents of an n-gram's largest component are
+only paired with others. A group of thousands of near copies so costs a few comparisons for each, and no link
+is lost.
 
-N-grams are 64-bit hashes; the comparison uses their low 32 bits.
+From the second time on, pairs are made only where a short mark of each set allows for enough in common: n-grams
+fall on the mark's bits and flip them, so sets differ in at least as many n-grams as their marks do in bits.
 
 Edge cases: words are split at the six separating characters and lower-cased in A-Z. A text
 with fewer words than an n-gram is one n-gram. NULL, empty and blank texts have
@@ -33,10 +35,15 @@ from pyspark.sql import functions as F
 
 from linecap.llm.components import components
 from linecap.llm.corpus import corpus_table
-from linecap.operators.materialize import checkpointed
+from linecap.operators.materialize import Stages, checkpointed
 
 #: Counters of the n-gram sketch and bits of the filter that finds candidates' texts.
 SKETCH, FILTER = 1 << 18, 1 << 22
+#: Bits of a set's mark, kept in columns of 64.
+MARK = 256
+MARKS = [f"m{i}" for i in range(MARK // 64)]
+#: Documents of an n-gram that the others are paired with, time after time; at last all.
+FIRST = (1, 8, 64, None)
 #: Estimated meetings in a prefix from which one more shared n-gram is asked for.
 COSTS = (4, 16, 64, 1_000, 10_000)
 
@@ -72,12 +79,19 @@ def count_sketch(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return total
 
 
+def set_mark(grams: np.ndarray) -> list[int]:
+    """Bits that are set where an odd number of n-grams fall on them."""
+    odd = np.bincount((grams >> np.uint64(20) & np.uint64(MARK - 1)).astype(np.int64), minlength=MARK).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).tolist()
+
+
 def prefixes(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: set size ``n``, ``digest`` of the set, prefix n-grams ``grams`` and
+    """Per document: set size ``n``, ``digest`` and mark (``m0`` and so on) of the set, prefix n-grams ``grams`` and
     how many of them a partner must ``share``."""
     sketch = count_sketch(docs, text, width)
     usual = sketch.mean() + 6 * np.sqrt(sketch.mean()) + 1
     shared = docs.sparkSession.sparkContext.broadcast((sketch, usual))
+    names = ["id", "n", "digest", "grams", "share", *MARKS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, usual = shared.value
@@ -92,16 +106,17 @@ def prefixes(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 spare = n - -(-n * percent // 100)
                 cost = np.maximum(often[order[: spare + 1]], 1).sum()
                 share = min(1 + sum(cost > c for c in COSTS), max(n - spare, 1))
-                rows.append((n, xxhash.xxh3_128_digest(grams.tobytes()), (grams[order[: spare + share]] >> np.uint64(16)).astype(np.int64) if n else [], share))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32()))] if rows else []
+                first = (grams[order[: spare + share]] >> np.uint64(16)).astype(np.int64) if n else []
+                rows.append((n, xxhash.xxh3_128_digest(grams.tobytes()), first, share, *set_mark(grams)))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "digest", "grams", "share"])
+                types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), *[pa.int64()] * len(MARKS))
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names)
 
-    return docs.select(key, text).mapInArrow(run, "id long, n long, digest binary, grams array<long>, share int")
+    return docs.select(key, text).mapInArrow(run, "id long, n long, digest binary, grams array<long>, share int, " + ", ".join(f"{m} long" for m in MARKS))
 
 
 def candidate_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """The n-gram sets of the documents in ``ids``. A filter of fixed size keeps most others out."""
+    """The n-gram sets of the documents in ``ids``, and of a few others that a filter of fixed size lets through."""
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER))
     wanted = np.zeros(FILTER, bool)
     wanted[ids.select(slot("id").alias("s")).distinct().toArrow()["s"].to_numpy()] = True
@@ -111,11 +126,12 @@ def candidate_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, width:
         wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
-            sets = [ngrams(x.as_py(), width).astype(np.uint32).view(np.int32) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["id", "n", "set"])
+            for i in range(0, len(batch), 200):
+                part = batch.slice(i, 200)
+                sets = [ngrams(x.as_py(), width).view(np.int64) for x in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "n", "set"])
 
-    found = docs.select(key, text, slot(key).alias("_slot")).mapInArrow(run, "id long, n long, set array<int>")
-    return checkpointed(found.join(ids, "id", "left_semi"))
+    return docs.select(key, text, slot(key).alias("_slot")).mapInArrow(run, "id long, n long, set array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,50 +143,82 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``key``, set size ``n_shingles`` and ``component_id``, the least key reachable over links."""
-    every = checkpointed(prefixes(docs, key, text, width, percent))
-    classes = every.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "share", "grams")).alias("x"))
-    grams = classes.select("x.id", "x.n", "x.share", F.explode("x.grams").alias("gram"))
-    same = Window.partitionBy("gram")
-    meetings = checkpointed(grams.withColumns({"met": F.count("*").over(same), "asked": F.min("share").over(same)}).where("met > 1"))
-    often_met = meetings.groupBy("id").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
-    sets = candidate_sets(docs, often_met.where("n >= asked").select("id"), key, text, width)
-    largest = meetings.agg(F.max("met")).first()[0] or 0
+def _regrouped(meetings: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of n-grams that still join several components, with each document's component
+    (``group``) and mark, and whether it is outside the n-gram's largest component (``minor``)."""
+    named = groups.select(F.col("a").alias("id"), F.col("b").alias("g"))
+    rows = meetings.join(named, "id", "left").withColumn("group", F.coalesce("g", "id")).drop("g")
+    sizes = rows.groupBy("gram", "group").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("gram").agg(F.count("*").alias("several"), F.max_by("group", F.struct("size", "group")).alias("largest")).where("several > 1")
+    return rows.join(split, "gram").withColumn("minor", F.col("group") != F.col("largest")).drop("several", "largest").join(marks, "id")
+
+
+def _paired(rows: DataFrame, first: int | None, percent: int) -> DataFrame:
+    """Pairs of documents that may be similar, among the first few of each n-gram and all
+    others, or all of them: ``a`` > ``b`` and how many prefix n-grams they have in common."""
+    other = [c for c in ("id", "n", "share", "group", "minor", *MARKS) if c in rows.columns]
+    partners = rows
+    if first:
+        place = F.row_number().over(Window.partitionBy("gram").orderBy("id"))
+        partners = rows.withColumn("place", place).where(F.col("place") <= first)
+    partners = partners.select("gram", *[F.col(c).alias(f"{c}_b") for c in other])
+    least, both = F.least("n", "n_b"), F.col("n") + F.col("n_b")
+    fits = (F.col("group") != F.col("group_b")) & (100 * least >= percent * F.greatest("n", "n_b"))
+    if MARKS[0] in other:
+        bits = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"{m}_b"))) for m in MARKS)
+        fits &= (100 + percent) * (both - bits) >= 2 * percent * both
+    left = rows
+    if "minor" in other and not first:
+        left = rows.where("minor")
+        fits &= (F.col("id") > F.col("id_b")) | ~F.col("minor_b")
+    else:
+        fits &= F.col("id") > F.col("id_b")
+    pairs = left.join(partners, "gram").where(fits)
     # Of the shorter-reaching prefix of a pair, all common n-grams are shared prefix
     # n-grams, so what a pair has in common beyond them is at most the rest of that set.
     rest = lambda n, share: F.ceil(F.col(n) * percent / 100) - F.col(share)
     beyond = F.greatest(rest("n", "share"), rest("n_b", "share_b"))
-    groups, tested, first = None, None, 1
-    while largest:
-        rows = meetings.withColumn("group", F.col("id"))
-        if groups is not None:
-            rows = meetings.join(groups.select(F.col("a").alias("id"), F.col("b").alias("g")), "id", "left").withColumn("group", F.coalesce("g", "id")).drop("g")
-            split = rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
-            rows = checkpointed(rows.join(split, "gram", "left_semi"))
-        place = F.row_number().over(Window.partitionBy("gram").orderBy("id"))
-        leaders = rows.withColumn("place", place).where(F.col("place") <= first).select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "share", "group")])
-        pairs = rows.join(leaders, "gram").where("id > id_b and group != group_b")
-        pairs = pairs.where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        pairs = pairs.groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"), F.first(F.least("share", "share_b")).alias("least"), F.first(beyond).alias("beyond"), F.first(F.col("n") + F.col("n_b")).alias("both"))
-        pairs = pairs.where("shared >= least").where((100 + percent) * (F.col("shared") + F.col("beyond")) >= percent * F.col("both"))
-        if tested is None:
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+    pairs = pairs.groupBy(F.greatest("id", "id_b").alias("a"), F.least("id", "id_b").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(F.least("share", "share_b")).alias("least"), F.first(beyond).alias("beyond"), F.first(both).alias("both")
+    )
+    return pairs.where("shared >= least").where((100 + percent) * (F.col("shared") + F.col("beyond")) >= percent * F.col("both"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``key``, set size ``n_shingles`` and ``component_id``, the least key reachable over links."""
+    stages = Stages(docs.sparkSession)
+    every = stages.write(prefixes(docs, key, text, width, percent))
+    classes = every.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "share", "grams", *MARKS)).alias("x"))
+    classes = stages.write(classes.select("digest", "x.*"))
+    same = Window.partitionBy("gram")
+    grams = classes.select("id", "n", "share", F.explode("grams").alias("gram"))
+    meetings = stages.write(grams.withColumns({"met": F.count("*").over(same), "asked": F.min("share").over(same)}).where("met > 1"))
+    often_met = meetings.groupBy("id").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
+    sets = stages.write(candidate_sets(docs, often_met.where("n >= asked").select("id"), key, text, width))
+    meetings = meetings.drop("met", "asked")
+    groups, tested = None, None
+    for first in FIRST:
+        if groups is None:
+            rows = meetings.withColumn("group", F.col("id"))
         else:
+            rows = stages.write(_regrouped(meetings, groups, classes.select("id", *MARKS)))
+        pairs = _paired(rows, first, percent)
+        if first == 1:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+        if tested is not None:
             pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs)
-        links = checkpointed(similar(pairs, sets, percent))
+        pairs = stages.write(pairs.select("a", "b"))
+        links = stages.write(similar(pairs, sets, percent))
         if not links.isEmpty():
             groups = components(links if groups is None else links.union(groups))
-        if first >= largest:
-            break
-        first *= 2 if tested is None else 8
+        stages.drop(rows, links)
         tested = pairs if tested is None else tested.union(pairs)
-    owners = classes.select("digest", F.col("x.id").alias("owner"))
-    named = every.select("id", "n", "digest").join(owners, "digest", "left")
+    named = every.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("owner")), "digest", "left")
     if groups is not None:
         named = named.join(groups.select(F.col("a").alias("owner"), "b"), "owner", "left").withColumn("owner", F.coalesce("b", "owner"))
-    return named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("owner", "id").alias("component_id"))
+    done = checkpointed(named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("owner", "id").alias("component_id")))
+    stages.drop(*stages.tables())
+    return done
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

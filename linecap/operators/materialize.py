@@ -45,6 +45,10 @@ class Stages:
         self.paths[id(table)] = table, path
         return table
 
+    def tables(self) -> list[DataFrame]:
+        """The stages not yet deleted."""
+        return [table for table, _ in self.paths.values()]
+
     def drop(self, *tables: DataFrame | None) -> None:
         """Delete stages that nothing will read again. Other tables are left alone."""
         for table in tables:
