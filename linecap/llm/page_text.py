@@ -12,7 +12,7 @@ The wrapper then tells which of its slots hold the article: the text of its
 the host's running text, without the parts marked as boilerplate, lists of links and texts
 that all pages share, unless these are most of it. Pages are cut along those paths.
 
-Edge cases: NULL, empty or text-free pages give an empty text. Pages cut off in
+Edge cases: NULL, empty or text-free pages give an empty text. Elements may be nested to any depth. Pages cut off in
 the middle are read to their end. A page without the host's article region gives
 all its text outside boilerplate. A page without a host shares the wrapper of
 all such pages. Repeated pages give equal texts. ``text`` replaces an input
@@ -44,10 +44,17 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _MARKS = re.compile(r"[\W_]+")
-
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Formatting inside a line, which a wrapper passes over.
-INLINE = frozenset("abbr b big cite code em font i ins kbd mark q s small span strong sub sup time tt u var".split())
+_WORDS = re.compile(r"[^\W_]+")
+
+#: Elements that end a line of text. All others but links are formatting inside a line, which a wrapper passes over.
+BREAKS = frozenset("br hr".split())
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol optgroup option p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
+)
+#: Elements inside a line that never hold article text.
+CONTROLS = frozenset("button select".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("nav footer aside form button select dialog menu header head".split())
 #: Elements that are boilerplate by no name: names of a whole page or article also tell what stands in it.
@@ -67,10 +74,14 @@ MAIN_NAMES = frozenset(
     "article articlebody articlecontent articletext blogpost bodycontent content contentbody entry entrybody entrycontent main maincontent "
     "pagecontent post postbody postcontent posttext sitecontent story storybody storycontent storytext".split()
 )
+#: Words that end such a name, and that begin one; names that tell what an element has or lacks are none.
+ASIDE_ENDS = frozenset("ad ads advert advertisement banner breadcrumbs comments menu nav navigation newsletter promo replies sidebar widget".split())
+ASIDE_BEGINS = frozenset("ad ads advert comments cookie promo sponsored".split())
+STATES = frozenset("has have hide is no not show with without".split())
 #: A start tag of the key ends an open element of its value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = frozenset("article aside body div footer form header main nav section table td th ul ol".split())
-#: Deeper elements count as part of their ancestor.
+#: Deeper elements have no place in the wrapper; of them, those marked as boilerplate are left out.
 MAX_DEPTH = 40
 #: Hosts whose wrappers a task holds before it hands them on.
 HELD_HOSTS = 1000
@@ -80,8 +91,12 @@ def _signature(tag: str, attrs: str) -> str:
     """A tag with those of its class, id and role names that say what it is for."""
     if not attrs:
         return tag
-    names = {_MARKS.sub("", n).lower() for m in _NAMES.finditer(attrs) for n in m[m.lastindex].split()}
-    return ".".join([tag, *sorted(names & (ASIDE_NAMES | MAIN_NAMES))])
+    given = [n.lower() for m in _NAMES.finditer(attrs) for n in m[m.lastindex].split()]
+    names = {_MARKS.sub("", n) for n in given} & (ASIDE_NAMES | MAIN_NAMES)
+    for words in map(_WORDS.findall, given):
+        if len(words) > 1 and not STATES & set(words) and (words[-1] in ASIDE_ENDS or words[0] in ASIDE_BEGINS):
+            names.add("widget")
+    return ".".join([tag, *sorted(names)])
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -97,10 +112,10 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if tag in INLINE:
-            continue
-        if tag in VOID:
+        if tag in BREAKS:
             yield "|", tag
+        elif tag not in BLOCKS and tag not in CONTROLS and tag != "a":
+            continue
         elif m["end"]:
             if tag in open_tags:
                 while True:
@@ -110,7 +125,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                         break
         else:
             ended = ENDS.get(tag, ()) if tag != "a" else ("a",)
-            while open_tags and (open_tags[-1] in ended or open_tags[-1] == "p" and tag != "a" or open_tags[-1] == "a" and tag in SCOPE | {"p"}):
+            while open_tags and (open_tags[-1] in ended or open_tags[-1] == "p" and tag in BLOCKS or open_tags[-1] == "a" and tag in SCOPE | {"p"}):
                 yield ">", open_tags.pop()
             if ended and tag in ENDS:
                 inner = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i] in ended or open_tags[i] in SCOPE - set(ended)), -1)
@@ -297,7 +312,7 @@ def article_paths(wrapper: Wrapper) -> dict[str, bool | None]:
 
     def shared(w: Wrapper) -> bool:
         """Whether the element has the same text on all pages."""
-        return bool(w.constant and not w.kids and w.among >= 5 and not w.repeated)
+        return bool(w.constant and not w.kids and w.among >= max(2, min(5, wrapper.seen)) and not w.repeated)
 
     def constant_text(w: Wrapper) -> int:
         return sum(running[id(k)] if shared(k) else constant_text(k) for t, k in w.kids.items() if not aside(t, k))
@@ -327,29 +342,24 @@ def page_text(page: str, paths: dict[str, bool | None]) -> str:
     outside: list[str] = []
     start = paths.get("", False)
     stack: list[tuple[str, bool, bool]] = [("", start, False)]
-    deep = 0
     for kind, what in tokens(page):
         path, within, dropped = stack[-1]
         if kind == "#":
             if not dropped:
                 (inside if within else outside).append(what)
             continue
-        if what.split(".")[0] == "a":
+        tag = what.split(".")[0]
+        if tag == "a":
             continue
-        inside.append("<")
-        outside.append("<")
+        if tag not in CONTROLS:
+            inside.append("<")
+            outside.append("<")
         if kind == "<":
-            if len(stack) > MAX_DEPTH:
-                deep += 1
-            else:
-                at = f"{path}/{what}"
-                mark = paths.get(at)
-                stack.append((at, within or mark is True, dropped or mark is False or at not in paths and _aside(what)))
+            at = f"{path}/{what}" if len(stack) <= MAX_DEPTH else "deep"
+            mark = paths.get(at)
+            stack.append((at, within or mark is True, dropped or mark is False or at not in paths and _aside(what)))
         elif kind == ">":
-            if deep:
-                deep -= 1
-            else:
-                stack.pop()
+            stack.pop()
     for parts in (inside, outside):
         blocks = (" ".join(html.unescape(b).split()) for b in _blocks(parts))
         if text := "\n".join(b for b in blocks if b):

@@ -11,12 +11,12 @@ Edge cases: documents without a source form a source of their own, under the
 empty name. Sources without a target weight get weight 0 and are left out when
 targets are given. NULL and empty texts have size 1 each, as every text has one
 more than its length. Rows with equal keys get equal counts. An empty table
-gives an empty mixture. ``copy`` replaces an input column of that name.
+gives an empty mixture. A high rate repeats its documents as often as it says. ``copy`` replaces an input column of that name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecap.llm.corpus import corpus_table
@@ -47,16 +47,19 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
     return weighted.join(total).select("_source", "size", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
-def poisson_table(rate: Column) -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2 ... up to where they reach 1."""
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("cdf"))
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """Per source, the cumulative Poisson probabilities of 0, 1, 2 ... up to where they reach 1 (``_cdf``).
 
-    def step(a: Column, k: Column) -> Column:
-        log_p = a["log_p"] + F.log(rate / k)
-        return F.struct(log_p.alias("log_p"), F.concat(a["cdf"], F.array(F.element_at(a["cdf"], -1) + F.exp(log_p))).alias("cdf"))
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda a: a["cdf"])).otherwise(F.array(F.lit(1.0)))
+    Each is summed up over rows of its own, so a high rate costs as many steps as its table has entries.
+    """
+    rate, k = F.col("rate"), F.col("k")
+    last = F.when(rate > 0, F.ceil(rate + 10 * F.sqrt(rate) + 20)).otherwise(0).cast("int")
+    so_far = Window.partitionBy("_source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    each = rates.select("_source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    log_p = F.sum(F.when(k > 0, F.log(rate / k)).otherwise(-rate)).over(so_far)
+    cdf = F.sum(F.exp("log_p")).over(so_far)
+    summed = each.withColumn("log_p", log_p).select("_source", F.struct("k", cdf.alias("c")).alias("x"))
+    return summed.groupBy("_source").agg(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["c"]).alias("_cdf"))
 
 
 def uniform(*key: Column) -> Column:
@@ -67,7 +70,7 @@ def uniform(*key: Column) -> Column:
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = SEED) -> DataFrame:
     """The mixture: each document as often as drawn, with its ``copy`` number, in
     random order."""
-    rates = checkpointed(repetition_rates(docs, weights, text, source).select("_source", poisson_table(F.col("rate")).alias("_cdf")))
+    rates = checkpointed(poisson_tables(repetition_rates(docs, weights, text, source)))
     drawn = uniform(F.lit(seed), F.col(key))
     count = F.size(F.filter("_cdf", lambda c: c <= F.col("_u")))
     rows = docs.drop("copy").withColumns({"_source": _source(source), "_u": drawn}).join(rates, "_source").withColumn("_n", count).where("_n > 0")

@@ -37,7 +37,7 @@ SAMPLE = 20_000
 #: Lengths of word beginnings that may become terms; 0 stands for whole words.
 BEGINNINGS = (0, 4, 5, 6, 7)
 TERMS = 200
-#: A term must be in at least this many toxic texts and this share of them.
+#: A term must be in at least this many toxic texts, or half of them if they are few, and this share of them.
 MIN_TEXTS, MIN_SHARE = 5, 0.015
 MIN_LOG_ODDS = 3.0
 PATTERNS = ("any", "two_terms", "three_hits", "one_in_hundred", "repeated", "none")
@@ -58,7 +58,7 @@ def learned_lexicon(marked: DataFrame, text: str = "text", label: str = "toxic")
         return []
     seen = marked.select(F.explode(_terms_in(F.coalesce(text, F.lit("")))).alias("term"), label).groupBy("term").agg(F.sum(label).alias("t"), F.count("*").alias("n"))
     odds = F.log((F.col("t") + 0.5) / n_toxic) - F.log((F.col("n") - F.col("t") + 0.5) / n_clean)
-    best = seen.where(F.col("t") >= max(MIN_TEXTS, MIN_SHARE * n_toxic)).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS)
+    best = seen.where(F.col("t") >= max(min(MIN_TEXTS, n_toxic / 2), MIN_SHARE * n_toxic)).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS)
     found = best.orderBy(F.desc(F.col("t") * F.col("odds")), F.length("term"), "term").limit(20 * TERMS).collect()
     terms: list[str] = []
     for term in (r["term"] for r in found):

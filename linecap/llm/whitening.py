@@ -32,6 +32,9 @@ from linecap.operators.materialize import checkpointed
 
 #: Corrections after which the vectors are as good as double precision gets.
 CORRECTIONS = 8
+#: Eigenvalues this close, with the matrix scaled to 1, are always solved among themselves: rounding
+#: errors, divided by their distance, would spoil the correction.
+CLOSE = 1e-7
 
 
 def _clusters(values: np.ndarray, width: float) -> Iterator[np.ndarray]:
@@ -51,8 +54,9 @@ def eigenvectors(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(CORRECTIONS):
         lacking = np.eye(len(a)) - x.T @ x
         product = x.T @ a @ x
+        product = (product + product.T) / 2
         values = np.diag(product) / (1 - np.diag(lacking))
-        unsure = 2 * (np.linalg.norm(product - np.diag(values)) + np.linalg.norm(a) * np.linalg.norm(lacking))
+        unsure = max(CLOSE, 2 * (np.linalg.norm(product - np.diag(values)) + np.linalg.norm(a) * np.linalg.norm(lacking)))
         gap = values - values[:, None]
         apart = np.abs(gap) > unsure
         step = np.where(apart, (product + values * lacking) / np.where(apart, gap, 1), lacking / 2)

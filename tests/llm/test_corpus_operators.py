@@ -201,3 +201,59 @@ def test_chat_parts_and_control_strings(spark):
     assert [a["n_tokens"] for a in rows[0]["attachments"]] == [6, 1200] and rows[0]["n_expanded"] == 1206
     assert chat.unescaped(rows[1]["formatted"][rows[1]["loss_start"] : rows[1]["loss_end"]]) == "ok</s>"
     assert chat.conversation_digests(chat.format_turns(df)).count() == 2
+
+
+@pytest.mark.parametrize(
+    "inner, wanted",
+    [
+        ("<p>super<wbr>cali a<img src=x>b <del>old</del> <label>new</label></p>", ["supercali ab old new"]),
+        ("<p>press <button>Copy</button> now</p>", ["press now"]),
+        ("<div class='ad-block'>buy</div><p>ok</p>", ["ok"]),
+        ("<div class='article-comments'><p>first!</p></div><p>ok</p>", ["ok"]),
+        ("<div class='has-comments'><p>kept</p></div>", ["kept"]),
+        ("<div>" * 45 + "<nav>menu</nav>deep text" + "</div>" * 45, ["deep text"]),
+    ],
+)
+def test_page_text_blocks_and_asides(inner, wanted):
+    text = "Long running text of the article."
+    page = f"<html><body><article><p>{text * 6}</p>{inner}</article></body></html>"
+    wrapper = page_text.Wrapper()
+    wrapper.absorb(page)
+    assert page_text.page_text(page, page_text.article_paths(wrapper)).split("\n") == [text * 6, *wanted]
+
+
+def test_toxicity_learns_from_few_marked_texts(spark):
+    """Four of forty made-up texts are marked."""
+    rows = [(i, f"some plain words about topic {i} " + ("you vilething" if i < 4 else "and more"), int(i < 4)) for i in range(40)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(marked, toxicity.fit(marked.drop("toxic"), marked.select("doc_id", "toxic"))).collect()}
+    assert min(scores[i] for i in range(4)) > 0.5 > max(scores[i] for i in range(4, 40))
+
+
+def test_poisson_tables_of_any_rate(spark):
+    rates = spark.createDataFrame([("none", 0.0), ("low", 0.7), ("high", 20_000.0)], "_source string, rate double")
+    tables = {r["_source"]: np.array(r["_cdf"]) for r in source_mixing.poisson_tables(rates).collect()}
+    assert tables["none"].tolist() == [1.0]
+    assert tables["low"][:3] == pytest.approx(np.exp(-0.7) * np.array([1, 1.7, 1.945]))
+    assert (tables["high"] < 0.5).sum() == pytest.approx(20_000, abs=2) and tables["high"][-1] == pytest.approx(1)
+
+
+def test_components_of_a_family_of_near_copies(spark):
+    """Made-up copies of one text with a few words changed in each: many are similar, many just not."""
+    draw = np.random.default_rng(4)
+    base = [f"w{i}" for i in draw.integers(0, 900, 170)]
+    texts = []
+    for _ in range(250):
+        words = list(base)
+        for at in draw.integers(0, 170, draw.integers(0, 12)):
+            words[at] = f"x{draw.integers(0, 5000)}"
+        texts.append(" ".join(words))
+    sets = [set(jaccard_join.ngrams(t, 4).tolist()) for t in texts]
+    least = list(range(250))
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    for _ in range(20):
+        for i, j in near:
+            least[i] = least[j] = min(least[i], least[j])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(df, width=4, percent=85).collect()}
+    assert got == dict(enumerate(least)) and 20 < len(set(least)) < 240
