@@ -138,6 +138,8 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets have at least ``percent`` of their union in common."""
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("set").alias("set_b"))
+    # Many documents are compared with few: only the sets of those few are sent along.
+    right = right.join(pairs.select("b").distinct(), "b", "left_semi")
     common = F.size(F.array_intersect("set_a", "set_b"))
     joined = pairs.join(left, "a").join(right, "b")
     return joined.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
@@ -190,9 +192,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     every = stages.write(prefixes(docs, key, text, width, percent))
     classes = every.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "share", "grams", *MARKS)).alias("x"))
     classes = stages.write(classes.select("digest", "x.*"))
+    sizes = stages.write(every.select("id", "n", "digest"))
+    stages.drop(every)
     same = Window.partitionBy("gram")
     grams = classes.select("id", "n", "share", F.explode("grams").alias("gram"))
     meetings = stages.write(grams.withColumns({"met": F.count("*").over(same), "asked": F.min("share").over(same)}).where("met > 1"))
+    owners = stages.write(classes.select("digest", "id", *MARKS))
+    stages.drop(classes)
     often_met = meetings.groupBy("id").agg(F.count("*").alias("n"), F.min("asked").alias("asked"))
     sets = stages.write(candidate_sets(docs, often_met.where("n >= asked").select("id"), key, text, width))
     meetings = meetings.drop("met", "asked")
@@ -201,7 +207,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         if groups is None:
             rows = meetings.withColumn("group", F.col("id"))
         else:
-            rows = stages.write(_regrouped(meetings, groups, classes.select("id", *MARKS)))
+            rows = stages.write(_regrouped(meetings, groups, owners.drop("digest")))
         pairs = _paired(rows, first, percent)
         if first == 1:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
@@ -213,7 +219,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             groups = components(links if groups is None else links.union(groups))
         stages.drop(rows, links)
         tested = pairs if tested is None else tested.union(pairs)
-    named = every.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("owner")), "digest", "left")
+    named = sizes.join(owners.select("digest", F.col("id").alias("owner")), "digest", "left")
     if groups is not None:
         named = named.join(groups.select(F.col("a").alias("owner"), "b"), "owner", "left").withColumn("owner", F.coalesce("b", "owner"))
     done = checkpointed(named.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("owner", "id").alias("component_id")))
