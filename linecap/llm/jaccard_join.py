@@ -43,7 +43,7 @@ SKETCH, FILTER = 1 << 18, 1 << 22
 MARK = 256
 MARKS = [f"m{i}" for i in range(MARK // 64)]
 #: Documents of an n-gram that the others are paired with, time after time; at last all.
-FIRST = (1, 8, 64, None)
+FIRST = (1, 16, None)
 #: Estimated meetings in a prefix from which one more shared n-gram is asked for.
 COSTS = (4, 16, 64, 1_000, 10_000)
 
