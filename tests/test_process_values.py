@@ -35,7 +35,8 @@ def grid(spark, records):
     dt = F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(secs=t.cast("decimal(18,6)"))
     rows = spark.range(1260).select(F.lit(1).cast("bigint").alias("line_id"), dt.alias("dt"), *[v.alias(c) for c, v in values.items()])
     frames = rows.withColumn("ingested_at", F.col("dt")).select(*tables.SENSOR_FRAME_COLUMNS)
-    return build_grid(frames, records.drop("plan_no"), options=GridOptions(slice_seconds=600))
+    first = records.where("id = 'a'").drop("plan_no")
+    return build_grid(frames, first, options=GridOptions(slice_seconds=600))
 
 
 def test_a_deviation_across_slices_is_one_episode(grid):
