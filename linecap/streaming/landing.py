@@ -55,20 +55,32 @@ def start_sensor_landing(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
+    on_batch=None,
 ) -> StreamingQuery:
     """Stream landed sensor files of the folder ``source`` (optionally only
     files, or folders of part files, matching ``file_glob``) into ``folder/frames``, one row per line and
-    second, keeping the checkpoint in ``folder/checkpoint``."""
+    second, keeping the checkpoint in ``folder/checkpoint``. ``on_batch(batch_id)`` runs after each landed micro-batch."""
     stream = _file_stream(spark, source, FRAME_COLUMNS, max_files_per_trigger, file_glob)
-    w = stream.writeStream.foreachBatch(lambda df, i: merge_sensor_batch(df, i, folder)).option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    )
+
+    def run(df: DataFrame, i: int) -> None:
+        merge_sensor_batch(df, i, folder)
+        if on_batch is not None:
+            on_batch(i)
+
+    w = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def read_frames(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/frames").select(*FRAME_COLUMNS)
+def read_frames(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The deduplicated frames; ``more`` may name ``day``, by which they are stored."""
+    return spark.read.parquet(f"{folder}/frames").select(*FRAME_COLUMNS, *more)
+
+
+def read_landed_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The sensor rows of one micro-batch as they came."""
+    rows = spark.read.parquet(f"{folder}/raw/batch_id={batch_id}").select(*FRAME_COLUMNS)
+    return rows.withColumn("line_id", F.col("line_id").cast("bigint"))
 
 
 def chunk_id():
