@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linecap.operators.fill_state import fill_state, seeds_at
 from linecap.operators.materialize import checkpointed
 from linecap.operators.sizing import join_small
+from linecap.operators.versions import VersionedTable
 from linecap.plans.report import quality_report
 from linecap.session import run_folder
 from linecap.settings import (
@@ -418,39 +419,33 @@ def lookback_resume_equivalence(spark: SparkSession, base: str) -> DataFrame:
     return compare_reports(step2, full)
 
 
-def upsert_parquet_partitions(spark: SparkSession, path: str, merged: DataFrame, previous: DataFrame) -> DataFrame:
-    """Write merge results into a Parquet report partitioned by line and day,
-    rewriting only the partitions that received an update or insert."""
-    part = F.to_date(F.col("behind_start_datetime"))
-    changed = merged.join(previous.select("pk", F.struct(*[c for c in STORED_COLUMNS]).alias("_o")), "pk", "left")
-    changed = changed.where(
-        F.col("_o").isNull() | ~F.struct(*[F.col(c) for c in STORED_COLUMNS]).eqNullSafe(F.col("_o"))
-    ).select(F.col("line_id").alias("_l"), part.alias("_d")).distinct()
-    rows = merged.withColumn("day", part)
-    touched = rows.join(changed, (F.col("line_id") == F.col("_l")) & F.col("day").eqNullSafe(F.col("_d")), "left_semi")
-    staged = f"{path}-staged-{uuid.uuid4().hex[:12]}"
-    touched.write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("line_id", "day")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+def with_day(report: DataFrame) -> DataFrame:
+    """Stored report rows with the day by which they are laid out."""
+    return report.select(*STORED_COLUMNS, F.to_date("behind_start_datetime").alias("day"))
+
+
+def stored_report(spark: SparkSession, path: str, report: DataFrame) -> VersionedTable:
+    """The report table in the folder ``path``, partitioned by line and day, with columns as ``report`` has them."""
+    return VersionedTable(spark, path, with_day(report).schema, ("line_id", "day"))
+
+
+def upsert_report(table: VersionedTable, merged: DataFrame, previous: DataFrame) -> DataFrame:
+    """Bring a stored report from ``previous`` to ``merged`` and return it. Only lines' days with a row
+    that is new, gone or different are written, and all of them change at once."""
+    new, old = with_day(merged), with_day(previous)
+    table.replace(new, new.subtract(old).unionByName(old.subtract(new)))
+    return table.read().select(*STORED_COLUMNS)
 
 
 def report_parquet_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Lay the stored report out by line and day, refresh it and rewrite only
     the affected partitions; returns the table as written."""
-    folder = run_folder(spark, "report-upsert")
-    path = f"{folder}/report"
     stored = to_stored(tables.batch_reports(spark, base))
-    stored.withColumn("day", F.to_date("behind_start_datetime")).write.partitionBy("line_id", "day").parquet(path)
-    previous = spark.read.parquet(path).drop("day")
-    previous = checkpointed(previous.select(*STORED_COLUMNS))
+    table = stored_report(spark, run_folder(spark, "report-upsert"), stored)
+    table.create(with_day(stored))
+    previous = table.read().select(*STORED_COLUMNS)
     merged = checkpointed(refresh(previous, *_inputs(spark, base)))
-    return upsert_parquet_partitions(spark, path, merged, previous).select(*STORED_COLUMNS)
+    return upsert_report(table, merged, previous)
 
 
 def export_report(report: DataFrame, path: str) -> DataFrame:

@@ -7,14 +7,14 @@ from datetime import datetime as D
 
 from pyspark.sql import functions as F
 
-from linecap.plans.incremental import STORED_COLUMNS, refresh, to_stored, upsert_parquet_partitions
+from linecap.plans.incremental import STORED_COLUMNS, refresh, stored_report, to_stored, upsert_report, with_day
 from linecap.sources import tables
 from linecap.streaming.landing import read_readings, start_payload_landing
 
 
 def _mtimes(path):
     out = {}
-    for f in glob.glob(f"{path}/line_id=*/day=*/*.parquet"):
+    for f in glob.glob(f"{path}/rows/*/line_id=*/day=*/*.parquet"):
         out[f] = os.path.getmtime(f)
     return out
 
@@ -27,9 +27,10 @@ def test_upsert_rewrites_only_touched_partitions(spark, small, scratch):
         "behind_start_datetime", F.lit(D(2020, 1, 1, 8)).cast("timestamp_ntz")
     ).withColumn("behind_end_datetime", F.lit(D(2020, 1, 1, 9)).cast("timestamp_ntz"))
     seeded = stored.unionByName(old_day)
-    seeded.withColumn("day", F.to_date("behind_start_datetime")).write.partitionBy("line_id", "day").parquet(path)
+    table = stored_report(spark, path, seeded)
+    table.create(with_day(seeded))
     before = _mtimes(path)
-    previous = spark.read.parquet(path).drop("day").select(*STORED_COLUMNS)
+    previous = table.read().select(*STORED_COLUMNS)
     merged = refresh(
         previous,
         tables.lines(spark, small),
@@ -40,11 +41,12 @@ def test_upsert_rewrites_only_touched_partitions(spark, small, scratch):
     )
     merged_rows = merged.collect()
     merged = spark.createDataFrame(merged_rows, previous.schema)
-    out = upsert_parquet_partitions(spark, path, merged, previous).select(*STORED_COLUMNS)
+    out = upsert_report(table, merged, previous)
     assert out.exceptAll(merged).count() == 0 and merged.exceptAll(out).count() == 0
     after = _mtimes(path)
     untouched = [f for f in before if "day=2020-01-01" in f]
     assert untouched and all(f in after and after[f] == before[f] for f in untouched)
+    assert not [f for f in after if f not in before and "day=2020-01-01" in f]
 
 
 def _payload(pid, fetched, result):
