@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds
@@ -14,22 +14,19 @@ def downsample(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Left-closed, epoch-aligned buckets labelled by their start.
 
     Every value takes the bucket's first grid second (even if NULL); ``control``
-    and ``status`` are true if true in any second. Buckets come straight from the spans between
+    and ``status``, where the grid was built for them, are true if true in any second. Buckets come straight from the spans between
     anchors: a span gives one row for each bucket whose first second it covers, and a
     flag that is off there is on in the bucket if it comes on before the bucket ends. Slices are whole
     multiples of the bucket, so all this stays within a slice.
     """
     size = limits.bucket_seconds
+    flags = [c for c in BOOL_COLUMNS if f"_next_{c}" in grid.anchors.columns]
     number = lambda c: F.floor(c / F.lit(float(size))).cast("bigint")
-    spans = anchor_spans(grid.anchors, grid.slice_seconds)
-    back = Window.partitionBy("line_id", SLICE).orderBy(F.desc("ts"))
-    later = back.rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(
+    spans = anchor_spans(grid.anchors).select(
         "*",
         # Slices begin at a bucket's start, but for a line's first, which may begin within one.
-        number(F.when(F.lead("ts").over(back).isNull(), F.col("ts")).otherwise(F.col("ts") + (size - 1))).alias("_low"),
+        number(F.when(F.col("ts") == F.col("_from"), F.col("ts")).otherwise(F.col("ts") + (size - 1))).alias("_low"),
         number(F.col("_end") - 1).alias("_high"),
-        *[F.last(F.when(F.col(c), F.col("ts")), ignorenulls=True).over(later).alias(f"_next_{c}") for c in BOOL_COLUMNS],
     )
     each = spans.where("_low <= _high").select("*", F.explode(F.sequence("_low", "_high")).alias("_number"))
     each = each.withColumn("bucket", F.col("_number") * size)
@@ -39,10 +36,10 @@ def downsample(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         "bucket",
         from_seconds("bucket").alias("bucket_start"),
         *second_columns(grid.anchors, F.greatest("bucket", "ts")),
-        *[F.coalesce(F.col(f"_next_{c}") < F.col("bucket") + size, F.lit(False)).alias(f"_soon_{c}") for c in BOOL_COLUMNS],
+        *[F.coalesce(F.col(f"_next_{c}") < F.col("bucket") + size, F.lit(False)).alias(f"_soon_{c}") for c in flags],
     )
-    flags = {c: F.coalesce(F.col(c), F.lit(False)) | F.col(f"_soon_{c}") for c in BOOL_COLUMNS}
-    return values.withColumns(flags).drop("control_end_dt", *[f"_soon_{c}" for c in BOOL_COLUMNS])
+    values = values.withColumns({c: F.coalesce(F.col(c), F.lit(False)) | F.col(f"_soon_{c}") for c in flags})
+    return values.drop("control_end_dt", *[c for c in BOOL_COLUMNS if c not in flags], *[f"_soon_{c}" for c in flags])
 
 
 def station_rows(buckets: DataFrame) -> DataFrame:

@@ -48,10 +48,11 @@ def _grid(
     options: GridOptions = DEFAULT_GRID,
     batches=True,
     tags=TAG_COLUMNS,
+    flags=(),
 ):
     fr = dedup_control(tables.control_records(spark, base, "front")) if front else None
     br = tables.control_records(spark, base, "behind") if behind else None
-    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches, tags=tags)
+    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches, tags=tags, bucket_flags=flags)
 
 
 def time_grid_densify(spark: SparkSession, base: str) -> DataFrame:
@@ -86,11 +87,11 @@ def running_state_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
     """10 s buckets of the filled grid taking each bucket's first second."""
-    return downsample(_grid(spark, base, batches=False)).select("line_id", "bucket_start", *TAG_COLUMNS)
+    return downsample(_grid(spark, base, batches=False, flags=BOOL_COLUMNS)).select("line_id", "bucket_start", *TAG_COLUMNS)
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
-    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS))))
+    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS, flags=("control",)))))
 
 
 def batch_edge_trim(spark: SparkSession, base: str) -> DataFrame:

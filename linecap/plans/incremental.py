@@ -273,7 +273,7 @@ def refresh(
     seeds = None
     if lower is not None:
         older = fill_state(frames.where(F.col("dt") < F.lit(upper).cast("timestamp_ntz"))) if state is None else state
-        seeds = seeds_at(older, starts)
+        seeds = checkpointed(seeds_at(older, starts))
         bounded = F.col("dt") >= F.lit(lower).cast("timestamp_ntz")
         if fresh_lines:
             bounded = bounded | F.col("line_id").isin(fresh_lines)

@@ -43,7 +43,7 @@ def station_times(seconds: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 def line_downtime_summary(spark: SparkSession, base: str) -> DataFrame:
     """Running, stopped and changeover seconds per line, day and station, to explain
     gaps in the report."""
-    return station_times(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS).seconds)
+    return station_times(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS, bucket_flags=()).seconds)
 
 
 def sensor_health(frames: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def product(column: str) -> Column:
 
 def _stretches(grid: Grid) -> DataFrame:
     """The spans in which nothing changes, with the product at each station."""
-    spans = anchor_spans(grid.anchors, grid.slice_seconds)
+    spans = anchor_spans(grid.anchors)
     return spans.withColumns({f"{st}_product": product(f"{st}_norm_name") for st in STATIONS})
 
 
@@ -57,7 +57,7 @@ def product_changes(stretches: DataFrame, column: str) -> DataFrame:
 
 def changeover_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Production time lost between each product and the next, to plan a better order."""
-    grid = build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS)
+    grid = build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS, bucket_flags=())
     changes = product_changes(_stretches(grid).where(F.col("front_run").isNotNull()), "front_product")
     lost = F.col("began") - F.col("ended") - 1
     return changes.groupBy(F.col("before").alias("from_spec"), F.col("after").alias("to_spec")).agg(
@@ -79,7 +79,7 @@ def station_width_change(spark: SparkSession, base: str) -> DataFrame:
     """Width of the same material at both stations per line and product, found by the
     time it takes from one to the other."""
     widths = {st: [f"{st}_zk_{side}" for side in SIDES] for st in STATIONS}
-    grid = build_grid(tables.sensor_frames(spark, base), tags=[*RUNNING_TAGS, *widths["front"], *widths["behind"]])
+    grid = build_grid(tables.sensor_frames(spark, base), tags=[*RUNNING_TAGS, *widths["front"], *widths["behind"]], bucket_flags=())
     stretches = _stretches(grid)
     lags = checkpointed(transport_lags(stretches))
 
@@ -132,9 +132,9 @@ def plan_use(stretches: DataFrame, records: DataFrame, limits: Limits = DEFAULT_
 
 def plan_material_use(spark: SparkSession, base: str) -> DataFrame:
     """Length and overweight of every production plan, to see what heavy profiles cost."""
-    grid = build_grid(tables.sensor_frames(spark, base), tags=[*RUNNING_TAGS, "front_zl_op", "front_zl_mc"])
+    grid = build_grid(tables.sensor_frames(spark, base), tags=[*RUNNING_TAGS, "front_zl_op", "front_zl_mc"], bucket_flags=())
     records = tables.read_table(spark, base, "control_front")
-    return plan_use(anchor_spans(grid.anchors, grid.slice_seconds), records, slice_seconds=grid.slice_seconds)
+    return plan_use(anchor_spans(grid.anchors), records, slice_seconds=grid.slice_seconds)
 
 
 def chart_signals(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -175,4 +175,4 @@ def chart_signals(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 def control_chart_signals(spark: SparkSession, base: str) -> DataFrame:
     """Where weight or width left statistical control, often still within its limits."""
-    return chart_signals(build_grid(tables.sensor_frames(spark, base)))
+    return chart_signals(build_grid(tables.sensor_frames(spark, base), bucket_flags=()))

@@ -61,7 +61,7 @@ def recomputed(
     rows = inside.join(days, ["line_id", "day"]).withColumn("line_id", F.col("context")).select(*frames.columns)
     starts = around.select("context", "line_id", F.col("from").cast("timestamp_ntz").alias("_from"))
     lines = state.join(starts.select("line_id", "context"), "line_id").withColumn("line_id", F.col("context"))
-    seeds = seeds_at(lines.select(*state.columns), starts.select(F.col("context").alias("line_id"), "_from"))
+    seeds = checkpointed(seeds_at(lines.select(*state.columns), starts.select(F.col("context").alias("line_id"), "_from")))
 
     def records(given: DataFrame) -> DataFrame:
         near = around.select("context", F.col("line_id").alias("line_no"), F.date_sub("from", 1).alias("from"), "until")

@@ -3,6 +3,8 @@ target and capability by control mode."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ from linecap.sources.control import dedup_control
 FRONT_TAGS = [c for c in TAG_COLUMNS if c.startswith("front_") or c in (*BOOL_COLUMNS, RUNNING_SPEED["front"])]
 
 
-def _front_grid(spark: SparkSession, base: str, options: GridOptions = DEFAULT_GRID) -> Grid:
+def _front_grid(spark: SparkSession, base: str, options: GridOptions = DEFAULT_GRID, flags: Sequence[str] = ()) -> Grid:
     records = dedup_control(tables.control_records(spark, base, "front"))
-    return build_grid(tables.sensor_frames(spark, base), records, options=options, tags=FRONT_TAGS)
+    return build_grid(tables.sensor_frames(spark, base), records, options=options, tags=FRONT_TAGS, bucket_flags=flags)
 
 
 def deviations(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -79,7 +81,7 @@ def untargeted_batches(grid: Grid, records: DataFrame) -> DataFrame:
     Whether a record overlaps a batch follows from the latest end among the records
     that start by the batch's last second: one ordered scan, no pairs.
     """
-    spans = anchor_spans(grid.anchors, grid.slice_seconds).where(F.col("front_spec").isNotNull())
+    spans = anchor_spans(grid.anchors).where(F.col("front_spec").isNotNull())
     running = F.when(F.col("front_run").isNotNull(), F.col("_end") - F.col("ts"))
     batches = checkpointed(
         spans.groupBy("line_id", "front_batch", F.col("front_spec").alias("spec")).agg(
@@ -110,7 +112,7 @@ def untargeted_batches(grid: Grid, records: DataFrame) -> DataFrame:
 def missing_targets(spark: SparkSession, base: str) -> DataFrame:
     """Front batches produced without a control record for their spec, with the
     standards to propose for the missing record."""
-    return untargeted_batches(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS), tables.control_records(spark, base, "front"))
+    return untargeted_batches(build_grid(tables.sensor_frames(spark, base), tags=RUNNING_TAGS, bucket_flags=()), tables.control_records(spark, base, "front"))
 
 
 def capability_by_mode(trimmed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -144,7 +146,7 @@ def control_mode_capability(spark: SparkSession, base: str) -> DataFrame:
     The mode joins the batch key, so the changeover after a switch is trimmed like that
     after a change of product."""
     kept: list = []
-    grid = _front_grid(spark, base, GridOptions(batch_by=("norm_name", "control")))
+    grid = _front_grid(spark, base, GridOptions(batch_by=("norm_name", "control")), ("control",))
     trimmed = checkpointed(trim_edges(station_rows(downsample(grid)), keep=kept))
     release(kept)
     return capability_by_mode(trimmed)
