@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds, to_seconds
 from linecap.operators.fill_state import is_reading
 from linecap.operators.grid import build_grid, line_bounds
 from linecap.operators.scans import SLICE, segmented_positions
+from linecap.operators.sizing import partitions_for
 from linecap.plans.incremental import REPORT_KEY
 from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, RUNNING_TAGS, SPEC_COLUMNS, STATIONS, TAG_COLUMNS, Limits
 from linecap.sources import tables
@@ -51,34 +52,41 @@ def sensor_health(frames: DataFrame) -> DataFrame:
     silence in seconds, the number of different readings and the mean delay until
     a reading was ingested.
 
-    Copies of a second are merged first. Windows hold one tag's day at most.
+    The rows of a line's day are brought together once; copies, silences and different
+    readings are all found there, and only a row per day and tag leaves.
     """
-    frames = frames.withColumn("ts", to_seconds("dt"))
     key = ["line_id", "day", "column_name"]
-    day = F.floor(F.col("ts") / F.lit(float(DAY))).cast("bigint").alias("day")
-    per_second = frames.groupBy("line_id", "dt", "ts").agg(
+    size = partitions_for(frames.sparkSession, frames.count())
+    frames = frames.withColumn("ts", to_seconds("dt"))
+    dealt = frames.withColumn("day", F.floor(F.col("ts") / F.lit(float(DAY))).cast("bigint")).repartition(size, "line_id", "day")
+    numbers = [c for c in TAG_COLUMNS if c not in SPEC_COLUMNS + BOOL_COLUMNS]
+    seconds = dealt.groupBy("line_id", "day", "ts", "dt").agg(
         *[F.min(F.when(is_reading(c), F.col("ingested_at"))).alias(c) for c in TAG_COLUMNS],
-        *[F.bool_or(F.isnan(c)).alias(f"nan_{c}") for c in TAG_COLUMNS if c not in SPEC_COLUMNS + BOOL_COLUMNS],
-    )
-    nan = lambda c: F.col(f"nan_{c}") if f"nan_{c}" in per_second.columns else F.lit(False)
-    tags = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("came"), nan(c).alias("nan")) for c in TAG_COLUMNS]))
-    seconds = per_second.select("line_id", day, "dt", "ts", tags).where(F.col("came").isNotNull() | F.col("nan"))
-    told = F.when(F.col("came").isNotNull(), F.col("ts"))
-    before = F.max(told).over(Window.partitionBy(*key).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1))
-    measured = seconds.withColumn("gap", told - before - 1).groupBy(*key).agg(
-        F.count("came").alias("reported_seconds"),
-        F.count_if(F.col("came").isNull()).alias("nan_seconds"),
-        F.max("gap").alias("gap"),
-        F.min(told).alias("first"),
-        F.max(told).alias("last"),
-        F.avg(F.timestamp_diff("MICROSECOND", F.col("dt"), F.col("came")) / 1e6).alias("mean_delay"),
+        *[F.bool_or(F.isnan(c)).alias(f"nan_{c}") for c in numbers],
     )
+    told = {c: F.when(F.col(c).isNotNull(), F.col("ts")) for c in TAG_COLUMNS}
+    before = Window.partitionBy("line_id", "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.withColumns({f"gap_{c}": told[c] - F.max(told[c]).over(before) - 1 for c in TAG_COLUMNS})
+
+    def measures(c: str) -> Column:
+        nan = F.count_if(F.col(f"nan_{c}") & F.col(c).isNull()) if c in numbers else F.lit(0).cast("bigint")
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).alias("reported_seconds"),
+            nan.alias("nan_seconds"),
+            F.max(f"gap_{c}").alias("gap"),
+            F.min(told[c]).alias("first"),
+            F.max(told[c]).alias("last"),
+            F.avg(F.timestamp_diff("MICROSECOND", F.col("dt"), F.col(c)) / 1e6).alias("mean_delay"),
+        ).alias(c)
+
+    measured = seconds.groupBy("line_id", "day").agg(*map(measures, TAG_COLUMNS)).select("line_id", "day", F.inline(F.array(*TAG_COLUMNS)))
     value = lambda c: F.when(is_reading(c), F.struct(
         (F.col(c) if c in SPEC_COLUMNS else F.lit(None).cast("string")).alias("text"),
         (F.lit(None).cast("double") if c in SPEC_COLUMNS else F.col(c).cast("double")).alias("number"),
     ))
     values = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in TAG_COLUMNS]))
-    distinct = frames.select("line_id", day, values).where(F.col("value").isNotNull()).distinct().groupBy(*key).agg(F.count("*").alias("distinct_values"))
+    distinct = dealt.select("line_id", "day", values).where(F.col("value").isNotNull()).distinct().groupBy(*key).agg(F.count("*").alias("distinct_values"))
     days = line_bounds(frames).select("*", F.explode(F.sequence(F.floor(F.col("first_ts") / F.lit(float(DAY))), F.floor(F.col("last_ts") / F.lit(float(DAY))))).alias("day"))
     every = days.select("*", F.explode(F.array(*map(F.lit, TAG_COLUMNS))).alias("column_name"))
     low, high = F.greatest("first_ts", F.col("day") * DAY), F.least("last_ts", F.col("day") * DAY + DAY - 1)
