@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linecap.functions import from_seconds
 from linecap.operators.grid import Grid, anchor_spans, second_columns
 from linecap.operators.scans import SLICE, segmented_positions
+from linecap.operators.sizing import partitions_for
 from linecap.settings import BOOL_COLUMNS, DEFAULT_LIMITS, METRICS, SIDES, STATIONS, Limits
 
 def downsample(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -63,7 +64,15 @@ def station_rows(buckets: DataFrame) -> DataFrame:
     return long.where(F.col("batch_id").isNotNull())
 
 
-def trim_edges(rows: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: list | None = None) -> DataFrame:
+def station_partitions(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> int:
+    """Partitions for the grid's buckets in long form by station."""
+    seconds = grid.bounds.agg(F.sum(F.col("last_ts") - F.col("first_ts") + 1)).first()[0] or 0
+    return partitions_for(grid.bounds.sparkSession, len(STATIONS) * seconds // limits.bucket_seconds)
+
+
+def trim_edges(
+    rows: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: list | None = None, partitions: int | None = None
+) -> DataFrame:
     """Drop the first and last ``trim_buckets`` running buckets of every batch.
 
     Positions come from :func:`segmented_positions`, so even a batch that runs
@@ -71,7 +80,7 @@ def trim_edges(rows: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: list | No
     the surviving buckets, used to pair consecutive readings.
     """
     keys = ["line_id", "station", "batch_id"]
-    pos = segmented_positions(rows, keys, ["bucket"], pos_col="_i", count_col="_n", keep=keep)
+    pos = segmented_positions(rows, keys, ["bucket"], pos_col="_i", count_col="_n", keep=keep, partitions=partitions)
     t = limits.trim_buckets
     kept = pos.where((F.col("_i") > F.lit(t)) & (F.col("_i") <= F.col("_n") - F.lit(t)))
     return kept.withColumn("pos", F.col("_i") - F.lit(t + 1)).drop("_i", "_n")

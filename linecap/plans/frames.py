@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linecap.functions import from_seconds, normalize_spec
 from linecap.operators.buckets import batch_summary as summarize_batches
-from linecap.operators.buckets import downsample, station_rows, trim_edges
+from linecap.operators.buckets import downsample, station_partitions, station_rows, trim_edges
 from linecap.operators.fill_state import fill_state, long_form, store_state
 from linecap.operators.frames import dedup_frames
 from linecap.operators.sizing import join_small
@@ -91,7 +91,8 @@ def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
-    return trim_edges(station_rows(downsample(_grid(spark, base, tags=RUNNING_TAGS, flags=("control",)))))
+    grid = _grid(spark, base, tags=RUNNING_TAGS, flags=("control",))
+    return trim_edges(station_rows(downsample(grid)), partitions=station_partitions(grid))
 
 
 def batch_edge_trim(spark: SparkSession, base: str) -> DataFrame:

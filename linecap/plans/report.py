@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecap.functions import r4, r6
-from linecap.operators.buckets import batch_summary, downsample, station_rows, trim_edges
+from linecap.operators.buckets import batch_summary, downsample, station_partitions, station_rows, trim_edges
 from linecap.operators.grid import behind_batch_standards, build_grid
 from linecap.operators.joins import asof_align
 from linecap.operators.materialize import checkpointed
@@ -75,7 +75,7 @@ def station_batches(
     tags = [c for c in frame_tags(raw_frames.columns) if c not in UNUSED_TAGS]
     grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits, tags=tags, bucket_flags=("control",))
     kept: list = []
-    trimmed = checkpointed(trim_edges(station_rows(downsample(grid, limits)), limits, keep=kept))
+    trimmed = checkpointed(trim_edges(station_rows(downsample(grid, limits)), limits, kept, station_partitions(grid, limits)))
     release(kept)
     behind_std = behind_batch_standards(grid.anchors).select(
         "line_id",

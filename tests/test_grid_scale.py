@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from linecap.operators.buckets import downsample
+from linecap.operators.buckets import downsample, station_rows, trim_edges
 from linecap.operators.grid import build_grid
 from linecap.operators.sizing import TASK_ROWS, partitions_for
 from linecap.settings import GridOptions
@@ -45,3 +45,10 @@ def test_partitions_grow_with_the_rows(spark):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(spark, None) == partitions_for(spark, 10) == usual
     assert partitions_for(spark, 1000 * TASK_ROWS + 1) == 1001
+
+
+def test_trimming_deals_buckets_into_the_given_tasks(spark):
+    grid = build_grid(_frames(spark, [(s, "A", 9.0, True) for s in range(0, 1200, 10)]), options=GridOptions(slice_seconds=600))
+    trimmed = trim_edges(station_rows(downsample(grid)), partitions=37)
+    assert "REPARTITION_BY_NUM" in trimmed._jdf.queryExecution().executedPlan().toString()
+    assert trimmed.count() == 2 * (120 - 60)
