@@ -49,10 +49,12 @@ def _grid(
     batches=True,
     tags=TAG_COLUMNS,
     flags=(),
+    buckets_only=False,
 ):
     fr = dedup_control(tables.control_records(spark, base, "front")) if front else None
     br = tables.control_records(spark, base, "behind") if behind else None
-    return build_grid(tables.sensor_frames(spark, base), fr, br, options, with_batches=batches, tags=tags, bucket_flags=flags)
+    frames = tables.sensor_frames(spark, base)
+    return build_grid(frames, fr, br, options, with_batches=batches, tags=tags, bucket_flags=flags, buckets_only=buckets_only)
 
 
 def time_grid_densify(spark: SparkSession, base: str) -> DataFrame:
@@ -87,11 +89,11 @@ def running_state_mask(spark: SparkSession, base: str) -> DataFrame:
 
 def downsample_tumbling(spark: SparkSession, base: str) -> DataFrame:
     """10 s buckets of the filled grid taking each bucket's first second."""
-    return downsample(_grid(spark, base, batches=False, flags=BOOL_COLUMNS)).select("line_id", "bucket_start", *TAG_COLUMNS)
+    return downsample(_grid(spark, base, batches=False, flags=BOOL_COLUMNS, buckets_only=True)).select("line_id", "bucket_start", *TAG_COLUMNS)
 
 
 def _trimmed(spark: SparkSession, base: str) -> DataFrame:
-    grid = _grid(spark, base, tags=RUNNING_TAGS, flags=("control",))
+    grid = _grid(spark, base, tags=RUNNING_TAGS, flags=("control",), buckets_only=True)
     return trim_edges(station_rows(downsample(grid)), partitions=station_partitions(grid))
 
 
