@@ -73,7 +73,8 @@ def station_batches(
 ) -> StationBatches:
     """Batches of both stations. Every channel among the frames' columns is measured."""
     tags = [c for c in frame_tags(raw_frames.columns) if c not in UNUSED_TAGS]
-    grid = build_grid(raw_frames, dedup_control(front_records), behind_records, options, limits, tags=tags, bucket_flags=("control",))
+    records = dedup_control(front_records), behind_records
+    grid = build_grid(raw_frames, *records, options, limits, tags=tags, bucket_flags=("control",), buckets_only=True)
     kept: list = []
     trimmed = checkpointed(trim_edges(station_rows(downsample(grid, limits)), limits, kept, station_partitions(grid, limits)))
     release(kept)
