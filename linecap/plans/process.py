@@ -175,4 +175,4 @@ def chart_signals(grid: Grid, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 def control_chart_signals(spark: SparkSession, base: str) -> DataFrame:
     """Where weight or width left statistical control, often still within its limits."""
-    return chart_signals(build_grid(tables.sensor_frames(spark, base), bucket_flags=()))
+    return chart_signals(build_grid(tables.sensor_frames(spark, base), bucket_flags=(), buckets_only=True))
