@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from linecap.operators import condense, sizing
 from linecap.operators.buckets import downsample, station_rows, trim_edges
 from linecap.operators.grid import build_grid
 from linecap.operators.sizing import TASK_ROWS, partitions_for
@@ -52,3 +53,12 @@ def test_trimming_deals_buckets_into_the_given_tasks(spark):
     trimmed = trim_edges(station_rows(downsample(grid)), partitions=37)
     assert "REPARTITION_BY_NUM" in trimmed._jdf.queryExecution().executedPlan().toString()
     assert trimmed.count() == 2 * (120 - 60)
+
+
+def test_merging_rows_takes_more_partitions_for_more_rows(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    usual, write = spark.conf.get(setting), condense.checkpointed
+    monkeypatch.setattr(sizing, "TASK_ROWS", 5)
+    monkeypatch.setattr(condense, "checkpointed", lambda df: seen.append(int(spark.conf.get(setting))) or write(df))
+    build_grid(_frames(spark, [(s, "A", 9.0, True) for s in range(60)]), options=GridOptions(slice_seconds=600), buckets_only=True)
+    assert max(seen) == 12 and spark.conf.get(setting) == usual
