@@ -13,10 +13,14 @@ their day and the days after it, and landing the same rows twice changes nothing
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecap.operators.materialize import Stages
+from linecap.operators.materialize import Stages, checkpointed
+from linecap.operators.sizing import join_small
 from linecap.settings import BOOL_COLUMNS, SPEC_COLUMNS, frame_tags
 
 KEY = ["line_id", "day"]
@@ -29,12 +33,16 @@ def is_reading(column: str) -> Column:
 
 
 def day_states(frames: DataFrame) -> DataFrame:
-    """Per line and day with rows, the last reading of each tag on that day."""
-    latest = [
-        F.max(F.when(is_reading(c), F.struct("dt", "ingested_at", F.col(c).alias("value")))).alias(c)
-        for c in frame_tags(frames.columns)
-    ]
-    return frames.groupBy("line_id", F.to_date("dt").alias("day")).agg(*latest)
+    """Per line and day with rows, the last reading of each tag on that day.
+
+    The times of the last readings are found first, so only the few rows at them are ordered."""
+    tags = frame_tags(frames.columns)
+    rows = frames.withColumn("day", F.to_date("dt"))
+    times = checkpointed(rows.groupBy(*KEY).agg(*[F.max(F.when(is_reading(c), F.col("dt"))).alias(f"_at_{c}") for c in tags]))
+    is_last = {c: is_reading(c) & (F.col("dt") == F.col(f"_at_{c}")) for c in tags}
+    last = join_small(rows, times, KEY).where(reduce(or_, is_last.values()))
+    readings = [F.max(F.when(is_last[c], F.struct("dt", "ingested_at", F.col(c).alias("value")))).alias(c) for c in tags]
+    return times.select(*KEY).join(last.groupBy(*KEY).agg(*readings), KEY, "left")
 
 
 def merged_states(*states: DataFrame) -> DataFrame:

@@ -37,6 +37,19 @@ def test_late_rows_correct_their_day_and_those_after_it(spark, scratch):
     assert key(merged_states(day_states(part(3)), day_states(frames), whole)) == key(whole)
 
 
+def test_only_last_readings_are_ordered(spark):
+    at, nan = lambda s: START + timedelta(seconds=s), float("nan")
+    rows = [(1, at(0), 1.0, True, at(9)), (1, at(5), 2.0, None, at(8)), (1, at(5), 3.0, None, at(7)), (1, at(6), nan, None, at(9)), (2, at(1), nan, None, at(2))]
+    columns = "line_id long, dt timestamp_ntz, front_zk_op double, status boolean, ingested_at timestamp_ntz"
+    others = {c: F.lit(None).cast(tables.frame_type(c)) for c in TAG_COLUMNS if c not in columns}
+    got = day_states(spark.createDataFrame(rows, columns).withColumns(others))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_at_front_zk_op" in plan[plan.index("SortAggregate") :]
+    found = {r.line_id: r for r in got.collect()}
+    assert (found[1].front_zk_op.value, found[1].front_zk_op.ingested_at, found[1].status.dt) == (2.0, at(8), at(0))
+    assert found[2].front_zk_op is None and found[2].status is None
+
+
 def _history(spark, days=4):
     """Made-up history of one line: a product every three hours, with widths that drift. Status
     and speeds are reported once, at the very start."""
