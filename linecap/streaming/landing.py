@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linecap.operators.frames import dedup_frames
-from linecap.operators.sizing import join_small
+from linecap.operators.sizing import join_small, partitions_for
 from linecap.settings import TAG_COLUMNS
 from linecap.sources.payloads import quarantined, typed_readings_with_origin, with_validity
 
@@ -44,6 +44,8 @@ def merge_sensor_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     touched = spark.read.parquet(f"{folder}/raw/batch_id={batch_id}").select("line_id", "day").distinct()
     history = spark.read.parquet(f"{folder}/raw")
     rows = join_small(history, touched, ["line_id", "day"], "left_semi")
+    # Dealt by day, rows are shuffled and sorted once for both merging and writing, and a day is one file.
+    rows = rows.repartition(partitions_for(spark, rows.count()), "line_id", "day")
     merged = dedup_frames(rows, keys=("line_id", "day", "dt"))
     _overwrite_partitions(merged.select(*FRAME_COLUMNS, "day"), f"{folder}/frames", ["line_id", "day"])
 

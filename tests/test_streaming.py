@@ -29,6 +29,17 @@ def test_sensor_landing_restart_and_late_rows(spark, small, scratch):
     assert got.groupBy("line_id", "dt").count().where("count > 1").count() == 0
 
 
+def test_a_landed_day_is_one_file(spark, small, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        start_sensor_landing(spark, small, scratch, file_glob="sensor_frames.parquet*").awaitTermination()
+    finally:
+        spark.conf.unset(setting)
+    files = read_frames(spark, scratch, "day").select("line_id", "day", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("line_id", "day").count().where("count > 1").count() == 0
+
+
 def test_refresh_resumes_after_a_stop_between_two_batches(spark, small, scratch):
     for name in ("lines", "tag_map", "batch_reports", "sensor_frames", "control_front", "control_behind"):
         tables.read_table(spark, small, name).write.parquet(f"{scratch}/{name}.parquet")
