@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecap.operators.fill_state import day_states, fill_state, merged_states
+from linecap.operators.materialize import checkpointed
 from linecap.plans.incremental import refresh, to_stored
 from linecap.session import run_folder
 from linecap.settings import TAG_COLUMNS
@@ -77,7 +78,8 @@ def streaming_refresh(spark: SparkSession, base: str, folder: str | None = None,
 
     def on_batch(batch_id: int) -> None:
         stored = latest_version(spark, folder, batch_id).drop("version")
-        landed = frames_of_readings(read_fetched_readings(spark, folder)).select("line_id", "dt", *TAG_COLUMNS, "ingested_at")
+        readings = frames_of_readings(read_fetched_readings(spark, folder))
+        landed = checkpointed(readings.select("line_id", "dt", *TAG_COLUMNS, "ingested_at"))
         state = merged_states(spark.read.parquet(f"{folder}/fill_state"), day_states(landed))
         history = sensors.unionByName(landed, allowMissingColumns=True)
         merged = refresh(stored, lines, tag_map, history, front, behind, state=state)
