@@ -45,9 +45,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
     source = bpe.vocabulary_source()
-    done = bpe.decode(bpe.encode(docs, source), source)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    # Texts are compared by digest, so that decoding need not carry them along.
+    texts = docs.select("doc_id", "source", "lang", "text", digest(F.coalesce("text", F.lit(""))).alias("_digest"))
+    done = bpe.decode(bpe.encode(texts, source).drop("text"), source)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
-    return done.select("doc_id", "source", "lang", "ids", n_tokens.alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return done.select("doc_id", "source", "lang", "ids", n_tokens.alias("n_tokens"), (digest(F.col("decoded")) == F.col("_digest")).alias("exact"))
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from linecap.llm.corpus import corpus_table, mapped_columns
+from linecap.llm.corpus import corpus_table, in_slices, mapped_columns
 
 #: White space as the split pattern means it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -167,15 +167,26 @@ def vocabulary_source(path: str | None = None) -> str:
         return f.read()
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], source: str, text: str) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(source)
+    for batch in in_slices(batches):
+        ids = [vocabulary.encode(t.as_py() or "") for t in batch.column(text)]
+        yield mapped_columns(batch, {"ids": pa.array(ids, pa.binary())})
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], source: str, ids: str) -> Iterator[pa.RecordBatch]:
+    spelling = _spelling(source)
+    for batch in in_slices(batches):
+        texts = [spelling.decode(x.as_py() or b"") for x in batch.column(ids)]
+        yield mapped_columns(batch, {"decoded": pa.array(texts, pa.string())})
+
+
 def encode(docs: DataFrame, source: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``: the token ids of the whole text, packed four bytes each."""
     shared = docs.sparkSession.sparkContext.broadcast(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            ids = [vocabulary.encode(t.as_py() or "") for t in batch.column(text)]
-            yield mapped_columns(batch, {"ids": pa.array(ids, pa.binary())})
+        return encoded_batches(batches, shared.value, text)
 
     kept = [f for f in docs.schema if f.name != "ids"]
     return docs.mapInArrow(run, StructType([*kept, StructField("ids", BinaryType())]))
@@ -186,10 +197,7 @@ def decode(docs: DataFrame, source: str, ids: str = "ids") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = _spelling(shared.value)
-        for batch in batches:
-            texts = [spelling.decode(x.as_py() or b"") for x in batch.column(ids)]
-            yield mapped_columns(batch, {"decoded": pa.array(texts, pa.string())})
+        return decoded_batches(batches, shared.value, ids)
 
     kept = [f for f in docs.schema if f.name != "decoded"]
     return docs.mapInArrow(run, StructType([*kept, StructField("decoded", StringType())]))

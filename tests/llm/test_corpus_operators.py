@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,24 @@ def test_encoding_matches_the_tokenizers_library(docs):
         assert r["decoded"] == (r["text"] or "")
 
 
+def test_long_texts_are_encoded_a_few_at_a_time():
+    """A worker hands on the ids and texts of some rows before it makes the next ones."""
+    source = bpe.vocabulary_source()
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(1001)), "text": [PLAIN + str(i) for i in range(1001)]})
+    encoded = list(bpe.encoded_batches(iter([rows]), source, "text"))
+    decoded = list(bpe.decoded_batches(iter(encoded), source, "ids"))
+    for parts in (encoded, decoded):
+        assert max(map(len, parts)) <= 250
+        assert [i for b in parts for i in b.column("doc_id").to_pylist()] == list(range(1001))
+    assert all(b.column("decoded").to_pylist() == b.column("text").to_pylist() for b in decoded)
+
+
+def test_whole_texts_come_back_from_their_ids(spark, docs):
+    rows = corpus_pipeline.encode_texts(spark, docs.withColumn("lang", F.lit("en")), "").collect()
+    assert len(rows) == len(TEXTS) and all(r["exact"] for r in rows)
+    assert {r["doc_id"]: r["n_tokens"] > 0 for r in rows} == {i: bool(t) for i, t in enumerate(TEXTS)}
+
+
 def test_components_match_brute_force(docs):
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs, width=3, percent=80).collect()}
     sets = [set(map(tuple, zip(*(w[k:] for k in range(3))))) if len(w := (t or "").split()) >= 3 else {tuple(w)} - {()} for t in TEXTS]
